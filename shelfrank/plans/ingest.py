@@ -82,3 +82,41 @@ def metadata_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed item attributes parsed from every metadata line."""
     return parse_metadata(table(spark, folder, "meta_lines")).select(*METADATA_COLUMNS)
+
+
+def _json_field(value: str, name: str, kind: str) -> str:
+    """DuckDB text for one typed field of a JSON object, null when the value does not fit."""
+    path = f"'$.{name}'"
+    t = f"json_type({value}, {path})"
+    raw = f"json_extract_string({value}, {path})"
+    if kind == "string":
+        expr = f"CASE WHEN {t} <> 'NULL' THEN {raw} END"
+    elif kind == "float":
+        expr = f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS FLOAT) END"
+    elif kind == "int":
+        expr = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS INTEGER) END"
+    elif kind == "bigint":
+        expr = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS BIGINT) END"
+    else:
+        expr = f"CASE WHEN {t} = 'BOOLEAN' THEN TRY_CAST({raw} AS BOOLEAN) END"
+    return f"CASE WHEN json_valid({value}) AND json_type({value}) = 'OBJECT' THEN {expr} END AS {name}"
+
+
+_REVIEW_FIELDS = [("asin", "string"), ("helpful_vote", "int"), ("images", "string"), ("parent_asin", "string"),
+                  ("rating", "float"), ("text", "string"), ("timestamp", "bigint"), ("title", "string"),
+                  ("user_id", "string"), ("verified_purchase", "bool")]
+_METADATA_FIELDS = [("parent_asin", "string"), ("title", "string"), ("price", "float"), ("average_rating", "float"),
+                    ("rating_number", "int"), ("store", "string"), ("main_category", "string")]
+
+# Typed review records parsed from the non-blank raw review lines (DuckDB).
+REVIEW_LINES_PARSED_SQL = (
+    "SELECT split_part(file, '/', 1) AS category, "
+    + ", ".join(_json_field("value", n, k) for n, k in _REVIEW_FIELDS)
+    + " FROM review_lines WHERE regexp_matches(value, '\\S')")
+
+# Metadata lines stored unchanged (DuckDB).
+METADATA_LINES_SQL = "SELECT category, value FROM meta_lines"
+
+# Typed item attributes parsed from every metadata line (DuckDB).
+METADATA_PARSED_SQL = (
+    "SELECT category, " + ", ".join(_json_field("value", n, k) for n, k in _METADATA_FIELDS) + " FROM meta_lines")

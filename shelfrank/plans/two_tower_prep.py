@@ -155,3 +155,94 @@ def two_tower_export(spark: SparkSession, folder: str) -> DataFrame:
     features = item_features_for(spark, folder, rows.select("parent_asin").distinct())
     write_table(features.join(item_map, "parent_asin"), job_output(spark, "two_tower_export", "item_features"))
     return written.select("user_idx", "item_idx", "rating", "verified_purchase", "timestamp", "split")
+
+
+# --- DuckDB statements of what the jobs above compute, used as test oracles -----------------
+
+def _kcore_rounds_sql(min_user: int = 4, min_item: int = 4, max_iters: int = 5) -> str:
+    parts = ["k0 AS (SELECT user_id, parent_asin, rating, \"timestamp\", verified_purchase FROM reviews "
+             "WHERE category IN ('electronics', 'apparel') AND rating > 2 "
+             "AND user_id IS NOT NULL AND parent_asin IS NOT NULL)"]
+    for i in range(1, max_iters + 1):
+        parts.append(f"k{i}a AS (SELECT * FROM k{i - 1} WHERE parent_asin IN "
+                     f"(SELECT parent_asin FROM k{i - 1} GROUP BY parent_asin HAVING count(*) >= {min_item}))")
+        parts.append(f"k{i} AS (SELECT * FROM k{i}a WHERE user_id IN "
+                     f"(SELECT user_id FROM k{i}a GROUP BY user_id HAVING count(*) >= {min_user}))")
+    counts = ", ".join(f"(SELECT count(*) FROM k{i}) AS n{i}" for i in range(1, max_iters + 1))
+    parts.append(f"n AS (SELECT {counts})")
+    cases = " ".join(f"WHEN n{i} = n{i - 1} THEN {i}" for i in range(2, max_iters))
+    parts.append(f"stop AS (SELECT CASE {cases} ELSE {max_iters} END AS r FROM n)")
+    picks = " UNION ALL ".join(f"SELECT * FROM k{i} WHERE (SELECT r FROM stop) = {i}" for i in range(1, max_iters + 1))
+    parts.append(f"kcore AS ({picks})")
+    return ",\n".join(parts)
+
+
+_KCORE = _kcore_rounds_sql()
+_LOO = """loo AS (SELECT DISTINCT k.user_id, k.parent_asin, k.rating, k."timestamp", k.verified_purchase,
+  CASE WHEN k."timestamp" = m.mx THEN 'test' ELSE 'train' END AS split
+  FROM kcore k JOIN (SELECT user_id, max("timestamp") AS mx FROM kcore GROUP BY user_id) m USING (user_id))"""
+_TEST = "test AS (SELECT user_id, parent_asin, rating, \"timestamp\", verified_purchase FROM loo WHERE split = 'test')"
+_POP = """pop AS (SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, parent_asin) AS INTEGER) AS rank, parent_asin,
+  count(*) AS rows FROM loo WHERE split = 'train' GROUP BY parent_asin QUALIFY rank <= 200000)"""
+_HIST = """hist AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY "timestamp", parent_asin,
+  rating, verified_purchase NULLS FIRST) AS INTEGER) AS position, parent_asin, rating, "timestamp"
+  FROM loo WHERE split = 'train' AND rating >= 3)"""
+
+# Positive interactions of the default categories after the capped k-core (4, 4, 5 rounds).
+KCORE_SQL = f"WITH {_KCORE} SELECT * FROM kcore"
+
+# Rows, users and items after each k-core round actually run.
+KCORE_ROUNDS_SQL = f"WITH {_KCORE} " + " UNION ALL ".join(
+    f"SELECT {i} AS round, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT parent_asin) AS items "
+    f"FROM k{i} WHERE {i} <= (SELECT r FROM stop)" for i in range(1, 6))
+
+# Leave-one-out split of the k-core rows.
+LEAVE_ONE_OUT_SQL = f"WITH {_KCORE}, {_LOO} SELECT * FROM loo"
+
+# Audit of the leave-one-out split.
+SPLIT_AUDIT_SQL = f"""WITH {_KCORE}, {_LOO}
+SELECT 'train_rows' AS metric, count(*) FILTER (WHERE split = 'train') AS value FROM loo
+UNION ALL SELECT 'test_rows', count(*) FILTER (WHERE split = 'test') FROM loo
+UNION ALL SELECT 'train_users', count(DISTINCT user_id) FILTER (WHERE split = 'train') FROM loo
+UNION ALL SELECT 'test_users', count(DISTINCT user_id) FILTER (WHERE split = 'test') FROM loo
+UNION ALL SELECT 'train_items', count(DISTINCT parent_asin) FILTER (WHERE split = 'train') FROM loo
+UNION ALL SELECT 'test_items', count(DISTINCT parent_asin) FILTER (WHERE split = 'test') FROM loo
+UNION ALL SELECT 'shared_items', count(*) FROM (SELECT parent_asin FROM loo WHERE split = 'train'
+    INTERSECT SELECT parent_asin FROM loo WHERE split = 'test')
+UNION ALL SELECT 'test_only_items', count(*) FROM (SELECT parent_asin FROM loo WHERE split = 'test'
+    EXCEPT SELECT parent_asin FROM loo WHERE split = 'train')
+UNION ALL SELECT 'test_users_without_train', count(*) FROM (SELECT user_id FROM loo WHERE split = 'test'
+    EXCEPT SELECT user_id FROM loo WHERE split = 'train')"""
+
+# Distinct train items and their train row counts.
+CANDIDATE_ITEMS_SQL = (f"WITH {_KCORE}, {_LOO} SELECT parent_asin, count(*) AS train_rows FROM loo "
+                       "WHERE split = 'train' GROUP BY parent_asin")
+
+# Train items ranked by train rows, ties by item id.
+POPULAR_ITEMS_SQL = f"WITH {_KCORE}, {_LOO}, {_POP} SELECT rank, parent_asin, rows FROM pop"
+
+# Popularity rank, NDCG@10 and hit of every distinct test row.
+POPULARITY_BASELINE_SQL = f"""WITH {_KCORE}, {_LOO}, {_POP}, {_TEST}
+SELECT t.user_id, t.parent_asin, t."timestamp", p.rank,
+  CASE WHEN p.rank <= 10 THEN 1.0 / log2(p.rank + 1) ELSE 0.0 END AS ndcg_at_10,
+  coalesce(p.rank <= 10, false) AS hit_at_10
+FROM test t LEFT JOIN pop p USING (parent_asin)"""
+
+# Positive train rows numbered by time within each user.
+USER_HISTORY_SQL = f"WITH {_KCORE}, {_LOO}, {_HIST} SELECT * FROM hist"
+
+_ROW_HASH = ("('0x' || substr(md5(concat_ws(':', coalesce(user_id, '\\\\N'), coalesce(parent_asin, '\\\\N'), "
+             "coalesce(CAST(rating AS VARCHAR), '\\\\N'), coalesce(CAST(\"timestamp\" AS VARCHAR), '\\\\N'), "
+             "coalesce(CAST(verified_purchase AS VARCHAR), '\\\\N'), '42')), 1, 15))::BIGINT")
+_USER_HASH = "('0x' || substr(md5(concat_ws(':', coalesce(user_id, '\\\\N'), '42')), 1, 15))::BIGINT"
+
+# One seeded-hash-chosen test row per user.
+ONE_TEST_ROW_SQL = f"""WITH {_KCORE}, {_LOO}, {_TEST}
+SELECT user_id, parent_asin, rating, "timestamp", verified_purchase FROM test
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {_ROW_HASH}, parent_asin, rating, "timestamp",
+  verified_purchase) = 1"""
+
+# The 10,000 test users with the smallest seeded hashes.
+FIXED_SIZE_SAMPLE_SQL = f"""WITH {_KCORE}, {_LOO}, {_TEST},
+users AS (SELECT DISTINCT user_id FROM test)
+SELECT user_id FROM users ORDER BY {_USER_HASH}, user_id LIMIT 10000"""
