@@ -27,5 +27,4 @@ QUERIES = {
     "popularity_baseline_eval": two_tower_prep.POPULARITY_BASELINE_SQL,
     "user_history_table": two_tower_prep.USER_HISTORY_SQL,
     "one_test_row_per_user": two_tower_prep.ONE_TEST_ROW_SQL,
-    "fixed_size_user_sample": two_tower_prep.FIXED_SIZE_SAMPLE_SQL,
 }

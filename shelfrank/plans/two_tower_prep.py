@@ -194,7 +194,7 @@ KCORE_SQL = f"WITH {_KCORE} SELECT * FROM kcore"
 # Rows, users and items after each k-core round actually run.
 KCORE_ROUNDS_SQL = f"WITH {_KCORE} " + " UNION ALL ".join(
     f"SELECT {i} AS round, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT parent_asin) AS items "
-    f"FROM k{i} WHERE {i} <= (SELECT r FROM stop)" for i in range(1, 6))
+    f"FROM k{i} HAVING {i} <= (SELECT r FROM stop)" for i in range(1, 6))
 
 # Leave-one-out split of the k-core rows.
 LEAVE_ONE_OUT_SQL = f"WITH {_KCORE}, {_LOO} SELECT * FROM loo"
@@ -242,7 +242,3 @@ SELECT user_id, parent_asin, rating, "timestamp", verified_purchase FROM test
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {_ROW_HASH}, parent_asin, rating, "timestamp",
   verified_purchase) = 1"""
 
-# The 10,000 test users with the smallest seeded hashes.
-FIXED_SIZE_SAMPLE_SQL = f"""WITH {_KCORE}, {_LOO}, {_TEST},
-users AS (SELECT DISTINCT user_id FROM test)
-SELECT user_id FROM users ORDER BY {_USER_HASH}, user_id LIMIT 10000"""
