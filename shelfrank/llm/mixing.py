@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from shelfrank.session import work_dir
+from shelfrank.llm.tables import saved
 from shelfrank.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,11 +23,6 @@ _SLOTS_PER_CHUNK = 65_536
 _POINT_BITS = 50
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                    most: int = 2) -> DataFrame:
     """Target words per source, from rows of (source, size).
@@ -127,9 +122,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     source) and the words ``first`` up to ``last`` (exclusive). Documents of which nothing is taken have
     one row with a null slot.
     """
-    sizes = _saved(docs.select("doc_id", "source", F.coalesce(
+    sizes = saved(docs.select("doc_id", "source", F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    targets = _saved(source_targets(sizes, weights, share, most))
+    targets = saved(source_targets(sizes, weights, share, most))
     laid = (lay_out(sizes, targets, seed)
             .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
             .withColumn("start", F.col("at") + F.col("turn") * F.col("source_size"))
