@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -181,20 +182,6 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of the whole text. tokenizer: text of the tokenizer file."""
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def measure(column: pa.Array) -> list:
-        encoder = _encoder(sent.value)
-        pieces, places, starts = _pieces(column)
-        ids = [encoder.ids(t) for t in encoder.encode(pieces)]
-        return [pa.array([[i for p in places[a:b] for i in ids[p]] for a, b in zip(starts, starts[1:])],
-                         pa.list_(pa.int32()))]
-
-    return annotate(docs, "text", [StructField("ids", ArrayType(IntegerType()))], measure, keep)
-
-
 def decode(ids: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
     """Rows with ``ids`` turned into ``decoded`` text: tokens as the vocabulary writes them, joined by spaces."""
     sent = ids.sparkSession.sparkContext.broadcast(tokenizer)
@@ -212,11 +199,11 @@ def decode(ids: DataFrame, tokenizer: str, keep: list[str] | None = None) -> Dat
     return ids.mapInArrow(run, schema)
 
 
-def encode_digests(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
-    """Number of tokens, and SHA-256 of the ids (32-bit, low byte first) and of the decoded text.
+def encode(docs: DataFrame, tokenizer: str, keep: list[str] | None = None, ids: bool = True) -> DataFrame:
+    """``docs`` with n_tokens, SHA-256 of the ids (32-bit, low byte first) and of the decoded text, and ``ids``.
 
-    Ids and decoded text are made for each distinct piece and joined to each text's, so that neither
-    leaves the task.
+    ``tokenizer`` is the text of a tokenizer file. Ids and decoded text are made once for each distinct piece
+    and joined to each text's. Without ``ids``, neither leaves the task.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -225,18 +212,24 @@ def encode_digests(docs: DataFrame, tokenizer: str, keep: list[str] | None = Non
         pieces, places, starts = _pieces(column)
         tokens = encoder.encode(pieces)
         packed_id = encoder.packed
-        ids = [b"".join([packed_id[t] for t in piece.split(" ")]) if piece else b"" for piece in tokens]
+        packed_ids = [b"".join([packed_id[t] for t in piece.split(" ")]) if piece else b"" for piece in tokens]
         text = [(piece + " ").encode() if piece else b"" for piece in tokens]
-        counts, id_hashes, text_hashes = [], [], []
+        counts, id_hashes, text_hashes, packs = [], [], [], []
         for a, b in zip(starts, starts[1:]):
-            packed = b"".join([ids[p] for p in places[a:b]])
+            packed = b"".join([packed_ids[p] for p in places[a:b]])
             counts.append(len(packed) // 4)
+            if ids:
+                packs.append(packed)
             id_hashes.append(hashlib.sha256(packed).hexdigest())
             text_hashes.append(hashlib.sha256(b"".join([text[p] for p in places[a:b]])[:-1]).hexdigest())
-        return [counts, id_hashes, text_hashes]
+        made = [counts, id_hashes, text_hashes]
+        if ids:
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            made.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packs), "<i4"))))
+        return made
 
     fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
-              StructField("decoded_sha256", StringType())]
+              StructField("decoded_sha256", StringType())] + [StructField("ids", ArrayType(IntegerType()))] * ids
     return annotate(docs, "text", fields, measure, keep, limit=16 << 20)
 
 
@@ -246,4 +239,4 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     The folder defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_digests(read_table(spark, folder, "documents"), read_tokenizer(path), keep=["doc_id"])
+    return encode(read_table(spark, folder, "documents"), read_tokenizer(path), keep=["doc_id"], ids=False)
