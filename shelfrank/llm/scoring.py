@@ -39,7 +39,7 @@ DEPTH = 6
 MOST_CONTEXTS = 1 << 14
 MOST_LANGUAGES = 7
 #: Words that make up at least one in so many training tokens are looked up without a shuffle.
-FREQUENT = 1 << 15
+FREQUENT = 1 << 20
 _END = 10
 
 
