@@ -245,9 +245,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80) -> D
              .select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
     links = saved(_similar(stars, classes, docs, shingle, threshold))
     found = components(links)
-    more = _similar(_across(buckets, classes, found, threshold), classes, docs, shingle, threshold)
-    tied = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    found = components(tied.unionByName(more))
+    across = saved(_across(buckets, classes, found, threshold))
+    if not across.isEmpty():
+        more = _similar(across, classes, docs, shingle, threshold)
+        tied = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        found = components(tied.unionByName(more))
     named = (classes.join(found, "id", "left")
              .select("same", F.coalesce("component", "id").alias("component_id")))
     return (prints.select("doc_id", "n_shingles", F.when(filled, F.col("same")).alias("same"))
