@@ -11,9 +11,11 @@ or through others, form a component.
 3. Four registers form a band; classes that agree in a band share a bucket. A pair at the threshold of 80
    agrees in none of the 32 bands with a probability of 5e-8.
 4. Each member of a bucket is first paired with the smallest and the largest member. That ties large groups
-   together without pairing all of their members. Then, in buckets that still hold several components, members
-   of different components are compared register by register, in blocks.
-5. Pairs whose estimated similarity comes near the threshold are confirmed on their full sets.
+   together without pairing all of their members. Pairs whose estimated similarity comes near the threshold are
+   confirmed on their full sets.
+5. In buckets that still hold several components, members of different components are compared in blocks, first
+   by their registers, then those that come near the threshold by their full sets. A block names only as many
+   links as tie its components together.
 
 A text with fewer words than a shingle has all of its words as one. Null, empty and blank texts have an
 empty set, are linked with nothing and form components of their own. Rows with a null doc_id are
@@ -22,10 +24,11 @@ left as they are, with a null component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -39,7 +42,8 @@ REGISTERS, BAND, MANTISSA = 128, 4, 10
 _COLLISION = 1 / (3 << MANTISSA)
 #: How far an estimate from 128 registers may stay below the true similarity: over five standard deviations.
 _MARGIN = 0.2
-_BLOCK = 2000
+#: Most rows and, but for single longer texts, shingles of a block.
+_BLOCK, _BLOCK_SHINGLES = 2000, 2_000_000
 _ROUNDS = 4
 
 
@@ -131,19 +135,35 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return annotate(docs, "text", fields, measure, ["doc_id"])
 
 
+def _band_keys(bands: np.ndarray) -> np.ndarray:
+    """One number for each band and its registers."""
+    return mix(bands + _seed(1) * np.arange(1, bands.shape[1] + 1, dtype=np.uint64)).view(np.int64)
+
+
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(band and its registers as one key, id) for each class and band."""
+    """(band and its registers as one key, id, n_shingles) for each class and band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                bands = np.ascontiguousarray(_rows(batch["registers"])).view(np.uint64)
-                key = mix(bands + _seed(1) * np.arange(1, bands.shape[1] + 1, dtype=np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)),
-                                                  batch["id"].take(pa.array(np.repeat(np.arange(len(bands)), bands.shape[1])))],
-                                                 names=["key", "id"])
+                key = _band_keys(np.ascontiguousarray(_rows(batch["registers"])).view(np.uint64))
+                row = pa.array(np.repeat(np.arange(len(key)), key.shape[1]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.ravel()), batch["id"].take(row), batch["n_shingles"].take(row)],
+                    names=["key", "id", "n_shingles"])
+
+    return classes.select("id", "n_shingles", "registers").mapInArrow(run, "key long, id long, n_shingles long")
+
 
-    return classes.select("id", "registers").mapInArrow(run, "key long, id long")
+def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """(doc_id, set) with all shingle hashes of the wanted documents."""
+
+    def full(column: pa.Array) -> list:
+        sets, first = shingle_sets(column, shingle)
+        return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.view(np.int64)))]
+
+    return annotate(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "text",
+                    [StructField("set", ArrayType(LongType()))], full, ["doc_id"])
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
@@ -155,81 +175,101 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int
                 near = _estimate((_rows(batch["ra"]) == _rows(batch["rb"])).sum(1)) >= threshold / 100 - _MARGIN
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    def full(column: pa.Array) -> list:
-        sets, first = shingle_sets(column, shingle)
-        return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.view(np.int64)))]
-
     ra = classes.select(F.col("id").alias("a"), F.col("registers").alias("ra"))
     rb = classes.select(F.col("id").alias("b"), F.col("registers").alias("rb"))
     pairs = saved(pairs.join(ra, "a").join(rb, "b").select("a", "b", "ra", "rb").mapInArrow(likely, "a long, b long"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(annotate(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "text",
-                          [StructField("set", ArrayType(LongType()))], full, ["doc_id"]))
+    sets = saved(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), shingle))
     both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("sa")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("sb")), "b")
             .filter(100 * both >= threshold * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
-def _across(buckets: DataFrame, classes: DataFrame, found: DataFrame, threshold: int) -> DataFrame:
-    """Likely pairs within buckets whose members are in different components so far.
+def _in_blocks(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``work`` makes of the rows of each (key, i, j), which one task gets together."""
+    place = ("key", "i", "j")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            where = np.stack([batch[c].to_numpy() for c in place])
+            cuts = (np.flatnonzero((where[:, 1:] != where[:, :-1]).any(0)) + 1).tolist()
+            for x, y in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if waiting and y > x and any(waiting[0][c][0] != batch[c][x] for c in place):
+                    yield from work(pa.Table.from_batches(waiting).combine_chunks()).to_batches()
+                    waiting = []
+                if y > x:
+                    waiting.append(batch.slice(x, y - x))
+        if waiting:
+            yield from work(pa.Table.from_batches(waiting).combine_chunks()).to_batches()
+
+    return rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, schema)
+
 
-    Buckets are cut into blocks and each pair of blocks is compared by itself, so a large bucket is the work of
-    many tasks. A pair is named only in the first band in which it agrees.
+def _partners(group: pa.Table, labels: np.ndarray, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a block, the later ones of other components that may be similar enough.
+
+    A pair is looked at only in the first band in which it agrees. ``labels`` may change on the way.
+    """
+    regs, block = _rows(group["registers"]), group["block"].to_numpy()
+    bands = np.ascontiguousarray(regs).view(np.uint64)
+    band = int(np.argmax(_band_keys(bands[:1])[0] == group["key"][0].as_py()))
+    two = group["i"][0] != group["j"][0]
+    for x in range(len(regs) - 1):
+        other = labels[x + 1:] != labels[x]
+        if two:
+            other &= block[x + 1:] != block[x]
+        y = np.flatnonzero(other) + x + 1
+        y = y[~(bands[y, :band] == bands[x, :band]).any(1)]
+        yield x, y[_estimate((regs[y] == regs[x]).sum(1)) >= threshold / 100 - _MARGIN]
+
+
+def _links_across(buckets: DataFrame, classes: DataFrame, found: DataFrame, docs: DataFrame, shingle: int,
+                  threshold: int) -> DataFrame:
+    """Links (a, b) that tie together components which share a bucket.
+
+    Buckets are cut into blocks of bounded size and each pair of blocks is compared by itself, so a large bucket is
+    the work of many tasks.
     """
     label = F.coalesce("component", "id").alias("component")
-    rows = buckets.join(found, "id", "left").select("key", "id", label)
-    mixed = (rows.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.count("*").alias("n"))
-             .filter("c1 != c2").select("key", F.expr(f"(n + {_BLOCK} - 1) div {_BLOCK}").alias("blocks")))
+    rows = buckets.join(found, "id", "left").select("key", "id", "n_shingles", label)
+    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("n_shingles") / _BLOCK_SHINGLES))
+    mixed = (rows.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), blocks.alias("blocks"))
+             .filter("c1 != c2").select("key", "blocks"))
     rows = (rows.join(mixed, "key").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
             .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
                     "id", "component").join(classes.select("id", "registers"), "id"))
 
-    def compare(group: pa.Table) -> pa.RecordBatch:
-        ids, label, block = (group[c].to_numpy() for c in ("id", "component", "block"))
-        regs = _rows(group["registers"])
-        bands = np.ascontiguousarray(regs).view(np.uint64)
-        key = mix(bands + _seed(1) * np.arange(1, bands.shape[1] + 1, dtype=np.uint64)).view(np.int64)
-        band = int(np.argmax(key[0] == group["key"][0].as_py()))
+    def with_partners(group: pa.Table) -> pa.Table:
+        near = np.zeros(group.num_rows, bool)
+        for x, y in _partners(group, group["component"].to_numpy(), threshold):
+            near[y] = True
+            near[x] |= len(y) > 0
+        return group.filter(pa.array(near))
+
+    def links(group: pa.Table) -> pa.Table:
+        ids, labels = group["id"].to_numpy(), group["component"].to_numpy().copy()
+        column = group["set"].combine_chunks()
+        sets, first = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(column))])
         a, b = [], []
-        two = group["i"][0] != group["j"][0]
-        for x in range(len(ids) - 1):
-            near = _estimate((regs[x + 1:] == regs[x]).sum(1)) >= threshold / 100 - _MARGIN
-            near &= label[x + 1:] != label[x]
-            near &= ~(bands[x + 1:, :band] == bands[x, :band]).any(1)
-            if two:
-                near &= block[x + 1:] != block[x]
-            hits = ids[x + 1:][near]
-            a.append(np.full(len(hits), ids[x]))
-            b.append(hits)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a) if a else [], pa.int64()),
-                                           pa.array(np.concatenate(b) if b else [], pa.int64())], names=["a", "b"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
+        for x, y in _partners(group, labels, threshold):
+            if not len(y):
                 continue
-            key = np.stack([batch[c].to_numpy() for c in ("key", "i", "j")])
-            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1
-            if waiting and all(waiting[0][c][0] == batch[c][0] for c in ("key", "i", "j")):
-                first = cuts[0] if len(cuts) else batch.num_rows
-                waiting.append(batch.slice(0, first))
-                cuts = cuts[1:] if len(cuts) else cuts
-            else:
-                first = 0
-            edges = [first, *cuts.tolist(), batch.num_rows]
-            for x, y in zip(edges, edges[1:]):
-                if y > x:
-                    if waiting:
-                        yield compare(pa.Table.from_batches(waiting).combine_chunks())
-                    waiting = [batch.slice(x, y - x)]
-        if waiting:
-            yield compare(pa.Table.from_batches(waiting).combine_chunks())
-
-    return (rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(run, "a long, b long"))
+            own, sizes = np.sort(sets[first[x]:first[x + 1]]), first[y + 1] - first[y]
+            theirs = np.concatenate([sets[first[k]:first[k + 1]] for k in y])
+            shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            both = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+            y = y[100 * both >= threshold * (len(own) + sizes - both)]
+            tied, one = np.unique(labels[y], return_index=True)
+            a += [ids[x]] * len(one)
+            b += ids[y[one]].tolist()
+            labels[np.isin(labels, tied)] = labels[x]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    near = saved(_in_blocks(rows, with_partners, rows.schema))
+    sets = _full_sets(docs, near.select(F.col("id").alias("doc_id")).distinct(), shingle)
+    return _in_blocks(near.join(sets.withColumnRenamed("doc_id", "id"), "id"), links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
@@ -238,18 +278,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80) -> D
     prints = saved(fingerprints(docs, shingle))
     filled = F.col("n_shingles") > 0
     classes = saved(prints.filter(filled & F.col("doc_id").isNotNull()).groupBy("same")
-                    .agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")))
-    buckets = saved(_buckets(classes))
-    ends = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    stars = (buckets.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("end")).filter("id != end")
+                    .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                         F.first("registers").alias("registers")))
+    every = _buckets(classes)
+    ends = every.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    buckets = saved(every.join(ends, "key"))
+    stars = (buckets.select("id", F.explode(F.array("low", "high")).alias("end")).filter("id != end")
              .select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
-    links = saved(_similar(stars, classes, docs, shingle, threshold))
-    found = components(links)
-    across = saved(_across(buckets, classes, found, threshold))
-    if not across.isEmpty():
-        more = _similar(across, classes, docs, shingle, threshold)
-        tied = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        found = components(tied.unionByName(more))
+    found = components(_similar(stars, classes, docs, shingle, threshold))
+    more = saved(_links_across(buckets, classes, found, docs, shingle, threshold))
+    if not more.isEmpty():
+        found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = (classes.join(found, "id", "left")
              .select("same", F.coalesce("component", "id").alias("component_id")))
     return (prints.select("doc_id", "n_shingles", F.when(filled, F.col("same")).alias("same"))
