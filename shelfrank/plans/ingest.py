@@ -32,7 +32,7 @@ def ingest_review_lines(lines: DataFrame, out: str, files_per_category: int = FI
 def review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed review records from the raw review lines, stored per category."""
     lines = table(spark, folder, "review_lines")
-    return ingest_review_lines(lines, job_output(spark, "review_ingest", "reviews"))
+    return ingest_review_lines(lines, job_output(spark, folder, "review_ingest", "reviews"))
 
 
 def infer_review_schemas(lines: DataFrame, sampling_ratio: float = 1.0) -> DataFrame:
@@ -76,7 +76,7 @@ def ingest_metadata_lines(lines: DataFrame, out: str, files_per_category: int =
 def metadata_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Raw item metadata lines stored as text records per category."""
     return ingest_metadata_lines(table(spark, folder, "meta_lines"),
-                                 job_output(spark, "metadata_ingest", "meta_lines"))
+                                 job_output(spark, folder, "metadata_ingest", "meta_lines"))
 
 
 def metadata_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +90,8 @@ def _json_field(value: str, name: str, kind: str) -> str:
     t = f"json_type({value}, {path})"
     raw = f"json_extract_string({value}, {path})"
     if kind == "string":
+        expr = f"CASE WHEN {t} = 'VARCHAR' THEN {raw} END"
+    elif kind == "json":
         expr = f"CASE WHEN {t} <> 'NULL' THEN {raw} END"
     elif kind == "float":
         expr = f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS FLOAT) END"
@@ -99,10 +101,14 @@ def _json_field(value: str, name: str, kind: str) -> str:
         expr = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS BIGINT) END"
     else:
         expr = f"CASE WHEN {t} = 'BOOLEAN' THEN TRY_CAST({raw} AS BOOLEAN) END"
-    return f"CASE WHEN json_valid({value}) AND json_type({value}) = 'OBJECT' THEN {expr} END AS {name}"
+    return f"CASE WHEN json_type({value}) = 'OBJECT' THEN {expr} END AS {name}"
 
 
-_REVIEW_FIELDS = [("asin", "string"), ("helpful_vote", "int"), ("images", "string"), ("parent_asin", "string"),
+# What stands in for a value that is no JSON, on which DuckDB's JSON functions fail.
+_VALID_VALUE = "CASE WHEN json_valid(value) THEN value ELSE 'null' END AS value"
+
+
+_REVIEW_FIELDS = [("asin", "string"), ("helpful_vote", "int"), ("images", "json"), ("parent_asin", "string"),
                   ("rating", "float"), ("text", "string"), ("timestamp", "bigint"), ("title", "string"),
                   ("user_id", "string"), ("verified_purchase", "bool")]
 _METADATA_FIELDS = [("parent_asin", "string"), ("title", "string"), ("price", "float"), ("average_rating", "float"),
@@ -112,11 +118,12 @@ _METADATA_FIELDS = [("parent_asin", "string"), ("title", "string"), ("price", "f
 REVIEW_LINES_PARSED_SQL = (
     "SELECT split_part(file, '/', 1) AS category, "
     + ", ".join(_json_field("value", n, k) for n, k in _REVIEW_FIELDS)
-    + " FROM review_lines WHERE regexp_matches(value, '\\S')")
+    + f" FROM (SELECT file, {_VALID_VALUE} FROM review_lines WHERE regexp_matches(value, '\\S'))")
 
 # Metadata lines stored unchanged (DuckDB).
 METADATA_LINES_SQL = "SELECT category, value FROM meta_lines"
 
 # Typed item attributes parsed from every metadata line (DuckDB).
 METADATA_PARSED_SQL = (
-    "SELECT category, " + ", ".join(_json_field("value", n, k) for n, k in _METADATA_FIELDS) + " FROM meta_lines")
+    "SELECT category, " + ", ".join(_json_field("value", n, k) for n, k in _METADATA_FIELDS)
+    + f" FROM (SELECT category, {_VALID_VALUE} FROM meta_lines)")

@@ -144,16 +144,16 @@ def two_tower_export(spark: SparkSession, folder: str) -> DataFrame:
     rows, rounds = kcore(positive_interactions(spark, folder), 4, 4, 5)
     for r in rounds:
         log.info("k-core round %d: %d rows", r.round, r.rows)
-    maps = write_table(dense_id_maps(rows), job_output(spark, "two_tower_export", "id_maps"))
+    maps = write_table(dense_id_maps(rows), job_output(spark, folder, "two_tower_export", "id_maps"))
     split = leave_latest_out(rows)
     indexed = attach_ids(split, maps).select(
         F.col("user_idx").cast("int"), F.col("item_idx").cast("int"), F.col("rating").cast("float"),
         "verified_purchase", F.col("timestamp").cast("bigint"), "split")
-    written = write_table(indexed, job_output(spark, "two_tower_export", "interactions"), partition_by=["split"])
+    written = write_table(indexed, job_output(spark, folder, "two_tower_export", "interactions"), partition_by=["split"])
     item_map = maps.filter(F.col("kind") == "item").select(F.col("key").alias("parent_asin"),
                                                             F.col("idx").alias("item_idx"))
     features = item_features_for(spark, folder, rows.select("parent_asin").distinct())
-    write_table(features.join(item_map, "parent_asin"), job_output(spark, "two_tower_export", "item_features"))
+    write_table(features.join(item_map, "parent_asin"), job_output(spark, folder, "two_tower_export", "item_features"))
     return written.select("user_idx", "item_idx", "rating", "verified_purchase", "timestamp", "split")
 
 

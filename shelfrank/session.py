@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_OUTPUT_KEY = "spark.shelfrank.output.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfrank",
@@ -61,9 +62,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A stable location for a job's written table under the work folder."""
-    base = work_dir(spark)
-    return "/".join([base.rstrip("/"), "tables", *parts])
+    """A location for written results that later sessions find again.
+
+    It lies in the folder that ``spark.shelfrank.output.dir`` names, by default in the SQL warehouse.
+    """
+    base = spark.conf.get(_OUTPUT_KEY, None) or spark.conf.get("spark.sql.warehouse.dir") + "/shelfrank"
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

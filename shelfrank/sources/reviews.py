@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrank.functions.json_objects import with_json_fields
+
 log = logging.getLogger(__name__)
 
 # The fixed review record schema, in stored column order.
@@ -31,8 +33,6 @@ REVIEW_SCHEMA = T.StructType([
 
 REVIEW_COLUMNS = ["category"] + [f.name for f in REVIEW_SCHEMA.fields]
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
-
 
 def is_blank(value) -> F.Column:
     """True for null, empty or white-space-only text."""
@@ -51,12 +51,9 @@ def parse_review_lines(lines: DataFrame, value_col: str = "value", file_col: str
 
     ``keep`` names extra input columns carried through (for audits by file).
     """
-    parsed = F.from_json(F.col(value_col), REVIEW_SCHEMA, _JSON_OPTIONS)
-    extra = [F.col(c) for c in (keep or [])]
-    return (lines.filter(~is_blank(value_col))
-            .select(category_of_file(file_col).alias("category"), parsed.alias("r"), *extra)
-            .select("category", *[F.col(f"r.{f.name}").alias(f.name) for f in REVIEW_SCHEMA.fields],
-                    *[c for c in (keep or [])]))
+    keep = keep or []
+    filled = lines.filter(~is_blank(value_col)).select(category_of_file(file_col).alias("category"), value_col, *keep)
+    return with_json_fields(filled, value_col, REVIEW_SCHEMA, as_json=("images",)).select(*REVIEW_COLUMNS, *keep)
 
 
 def salted_layout(df: DataFrame, key: str, files_per_key: int, salt_from: list[str]) -> DataFrame:

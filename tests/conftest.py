@@ -1,6 +1,4 @@
 import os
-import shutil
-import tempfile
 
 import duckdb
 import pytest
@@ -15,8 +13,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    outputs = str(tmp_path_factory.mktemp("outputs"))
+    session = build_session(master="local[4]", shuffle_partitions=8, extra={"spark.shelfrank.output.dir": outputs})
     yield session
     session.stop()
 
