@@ -31,6 +31,8 @@ from shelfrank.sources.tables import read_table
 _NEVER = 1 << 60
 #: Words that a worker remembers from earlier slices before it starts anew.
 _MOST_KNOWN = 200_000
+#: In words of more letters, states are worked out from the front, so that none waits for many others.
+_LONG = 200
 #: A word of basic letters and the signs after it: splitting these needs no general rules.
 _PLAIN = re.compile(r"([A-Za-z]*)([!-&(-/:;=>?@\[-`{-~]*)")
 
@@ -103,6 +105,9 @@ class WordEncoder:
             del states[shared + 1:]
             states += [None] * (size - shared - 1)
             before = word
+            if size > _LONG:
+                for stop in range(1, size):
+                    self._last_token(word, states, stop)
             for start in range(max(0, size - self.end_reach.get(word[-3:], 2)), size):
                 last = word[start:] + self.end
                 if last in vocab and (not start or self.stay_whole(self._last_token(word, states, start), last)):
