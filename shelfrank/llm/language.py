@@ -113,12 +113,15 @@ def learn(docs: DataFrame, docs_per_language: int = 1000, order: int = ORDER) ->
     """Learn the trees from columns doc_id, text and lang.
 
     The classifier is fitted on a bounded sample: ``docs_per_language`` documents of each language, those
-    with the smallest hash of doc_id. The sample's counts are all that reaches the driver.
+    with the smallest hash of doc_id. The sample's counts are all that reaches the driver. Each language is drawn
+    from in 16 parts first, so the task that draws the rest gets at most 16 samples, however many documents there are.
     """
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.filter("lang is not null and text is not null")
-    drawn = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(draw))
-             .filter(F.col("place") <= docs_per_language).select("doc_id").distinct())
+    drawn = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("key"))
+    for group in (["lang", F.pmod(F.hash("doc_id"), F.lit(16))], ["lang"]):
+        draw = Window.partitionBy(*group).orderBy("key", "doc_id")
+        drawn = drawn.withColumn("place", F.row_number().over(draw)).filter(F.col("place") <= docs_per_language)
+    drawn = drawn.select("doc_id").distinct()
     counts = count_grams(known.join(F.broadcast(drawn), "doc_id", "left_semi"), order).toArrow()
     names = sorted(pc.unique(counts["lang"]).to_pylist(), key=lambda x: x.encode())
     lang = np.array([names.index(x) for x in names], np.int64)[
