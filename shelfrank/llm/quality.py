@@ -3,11 +3,16 @@
 ``ledger`` stores each text's measurements and one bit per failed rule. Policies name the rules that
 remove a document, so a new policy, or the question what a rule costs, needs no second pass over texts.
 
-Null and empty texts have no words and fail ``few_words``. Repeated rows are judged one by one.
+Letters and capitals are counted in every script. Null and empty texts have no words and fail ``few_words``.
+Repeated rows are judged one by one.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -17,7 +22,7 @@ from shelfrank.llm.words import IS_SPACE, annotate, covered, hash_spans, mix, ro
 from shelfrank.sources.tables import read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-            "n_upper", "n_lower", "n_stutter"]
+            "n_upper", "n_letters", "n_stutter"]
 
 #: Each rule is true for a text that fails it. A rule's place is its bit, so new rules go to the end.
 RULES: dict[str, Column | str] = {
@@ -26,7 +31,7 @@ RULES: dict[str, Column | str] = {
     "symbols": "100 * n_symbols > 10 * n_words",
     "repeated_lines": "100 * n_dup_lines > 60 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
-    "shouting": "100 * n_upper > 50 * (n_upper + n_lower)",
+    "shouting": "100 * n_upper > 50 * n_letters",
     "stutter": "100 * n_stutter > 30 * n_words",
 }
 
@@ -45,6 +50,26 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+@cache
+def _letter_kinds() -> np.ndarray:
+    """For every code point: 2 for a capital, 1 for another letter, 0 for anything else."""
+    kinds = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    return np.fromiter((2 if k == "Lu" else k[0] == "L" for k in kinds), np.uint8, sys.maxunicode + 1)
+
+
+def _letters(data: np.ndarray, size: int) -> np.ndarray:
+    """The letter kind at the first byte of each character in UTF-8, 0 at other bytes. ``data`` has spare bytes."""
+    kinds = _letter_kinds()
+    found = np.where(data[:size] < 128, kinds[data[:size]], 0)
+    for first, after, more in ((0xC0, 0xE0, 1), (0xE0, 0xF0, 2), (0xF0, 0xF8, 3)):
+        at = np.flatnonzero((data[:size] >= first) & (data[:size] < after))
+        code = data[at].astype(np.int64) - first
+        for k in range(1, more + 1):
+            code = code << 6 | data[at + k] & 0x3F
+        found[at] = kinds[np.minimum(code, sys.maxunicode)]
+    return found
+
+
 def _repeats(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries equal another of the same owner, and which equal an earlier one."""
     mixed = mix(keys + owner.astype(np.uint64))
@@ -80,6 +105,7 @@ def measure(column: pa.Array, window: int = 8) -> list[np.ndarray]:
     line_of = np.searchsorted(t.offsets, begins, "right") - 1
     _, later = _repeats(hash_spans(t.data, begins, stops), line_of)
 
+    letters = _letters(t.data, len(body))
     return [
         t.n_words,
         _per_text(~IS_SPACE[body] & ((body & 0xC0) != 0x80), t.offsets),
@@ -87,8 +113,8 @@ def measure(column: pa.Array, window: int = 8) -> list[np.ndarray]:
         np.bincount(line_of[later], minlength=len(t)),
         _per_text(repeated, t.first),
         np.bincount(line_of, minlength=len(t)),
-        _per_text((body >= 65) & (body <= 90), t.offsets),
-        _per_text((body >= 97) & (body <= 122), t.offsets),
+        _per_text(letters == 2, t.offsets),
+        _per_text(letters > 0, t.offsets),
         _per_text(stutter, t.first),
     ]
 
