@@ -41,7 +41,8 @@ def findings(docs: DataFrame) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit(""))
     found = (docs.select("doc_id", "text", F.explode(located(body, FINDING)).alias("s"))
              .select("doc_id", "s.*", F.lower(F.substring("text", F.greatest(F.col("s.start") - 29, F.lit(1)),
-                                                        F.least(F.col("s.start"), F.lit(30)))).alias("before")))
+                                                        F.least(F.col("s.start"), F.lit(30)))).alias("before"),
+                     F.substring("text", F.col("s.end") + 1, F.lit(1)).alias("after")))
     found = saved(found)
     parts = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("hit"), F.lit("[a-z]{3,}"), F.lit(0))))
                          .alias("word")).distinct()
@@ -53,7 +54,7 @@ def findings(docs: DataFrame) -> DataFrame:
                 .groupBy("hit").agg((F.sum(F.length("word")) / F.max(F.length("hit"))).alias("coverage")))
     hit, before = F.col("hit"), F.col("before")
     return found.join(coverage, "hit", "left").select(
-        "doc_id", "start", "end", "hit", "before", F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+        "doc_id", "start", "end", "hit", "before", "after", F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
         F.length(hit).cast("double").alias("length"), _share(hit, "[0-9]").alias("digits"),
         _share(hit, "[A-Za-z](?=[0-9])").alias("to_digit"), _share(hit, "[0-9](?=[A-Za-z])").alias("to_letter"),
         _share(hit, "[a-z](?=[A-Z])|[A-Z](?=[a-z])").alias("case_changes"),
@@ -64,12 +65,19 @@ def findings(docs: DataFrame) -> DataFrame:
 
 
 def label_by_form(found: DataFrame) -> DataFrame:
-    """Findings with ``label``: 1 for access keys of a fixed form and assigned passwords and tokens that mix letters
-    and digits, 0 for plain numbers, parts of addresses and names made of known words, null for all others."""
-    key = F.col("hit").rlike("^AKIA[0-9A-Z]{16}$")
-    assigned = (F.col("assigned") == 1) & F.col("before").rlike("(password|token|secret|key)") & (F.col("to_digit") > 0)
-    plain = F.col("hit").rlike("^[0-9+/_-]+$") | (F.col("in_address") == 1) | (F.col("coverage") > 0.6)
-    return found.withColumn("label", F.when(plain, 0.0).when(key | assigned, 1.0))
+    """Findings with ``label``: 1 for access keys of a fixed form and for assigned passwords and tokens that mix letters
+    and digits, 0 for plain numbers, names made of known words and parts of addresses, null for all others.
+
+    Addresses can hold credentials too, as values or before the host. Their other parts get a label only if they
+    consist of whole words and whole numbers; what looks random there may be either.
+    """
+    hit, before = F.col("hit"), F.col("before")
+    key = hit.rlike("(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])")
+    plain = hit.rlike("^[0-9+/_-]+$") | (F.col("coverage") > 0.6)
+    login = before.rlike(r"://[^\s/@]*:$") & (F.col("after") == "@")
+    assigned = (F.col("assigned") == 1) & (before.rlike("(password|token|secret|key)") | login) & (F.col("to_digit") > 0)
+    part = (F.col("in_address") == 1) & ~hit.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
+    return found.withColumn("label", F.when(key, 1.0).when(plain, 0.0).when(assigned, 1.0).when(part, 0.0))
 
 
 def train(labelled: DataFrame, most: int = 20_000, trees: int = 20, seed: int = 7) -> RandomForestClassificationModel | None:
