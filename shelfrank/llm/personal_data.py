@@ -4,11 +4,10 @@ Addresses and numbers are found by their form: e-mail addresses, IP addresses, c
 a right check digit) and phone numbers. A match that fails its test is dropped, and the search goes on behind it.
 
 Other terms can reveal such an entity without having its form, as the name beside a phone number does. How
-strongly is estimated from the corpus: a term discloses an entity if, of the documents that hold the term, a
-share of ``SHARE`` or more is accounted for by different surroundings in which it stands within ``REACH``
-words of that entity, with at least ``SUPPORT`` such surroundings and ``BITS`` bits of pointwise mutual
-information. Copies of one text repeat one surrounding, so they count once. Such terms are marked in every
-document that also holds the entity.
+strongly is estimated from the corpus: a term discloses an entity if, of the texts that hold the term, a share
+of ``SHARE`` or more has it within ``REACH`` words of that entity, in at least ``SUPPORT`` different surroundings
+and with ``BITS`` bits of pointwise mutual information. Copies of a text count as one text everywhere. Such terms
+are marked in every document that also holds the entity.
 
 Null counts as empty text. All rows are judged, repeated ones too; terms are found through doc_id, so rows
 without one get only matches by form. Everything runs as Spark expressions.
@@ -67,26 +66,30 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     """(doc_id, terms): the terms to hide in each document, from rows with doc_id, text and the kinds' spans."""
     every = F.concat(*(F.col(kind) for kind in PATTERNS))
     entities = (found.filter("doc_id is not null").filter(F.size(every) > 0)
-                .select("doc_id", "text", F.explode(F.array_distinct(every)).alias("s"))
+                .select("doc_id", "text", F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(every)).alias("s"))
                 .withColumn("entity", F.lower("s.hit")))
     start = F.greatest(F.col("s.start") - _SIDE, F.lit(0))
     left = F.split(F.substring("text", start + 1, F.col("s.start") - start), _GAP, -1)
     right = F.split(F.substring("text", F.col("s.end") + 1, F.lit(_SIDE)), _GAP, -1)
-    # The outermost pieces may be parts of words; the innermost are what touches the entity.
-    left, right = F.slice(left, 2, _SIDE), F.reverse(F.slice(F.reverse(right), 2, _SIDE))
+    # Where the text goes on, the outermost pieces may be parts of words; the innermost are what touches the entity.
+    cut_left, cut_right = start > 0, F.col("s.end") + _SIDE < F.length("text")
+    left = F.slice(left, F.when(cut_left, 2).otherwise(1), F.lit(_SIDE + 1))
+    right = F.reverse(F.slice(F.reverse(right), F.when(cut_right, 2).otherwise(1), F.lit(_SIDE + 1)))
     near = F.concat(F.reverse(F.slice(F.reverse(left), 1, REACH + 1)), F.slice(right, 1, REACH + 1))
-    beside = saved(entities.select("doc_id", "entity", F.lower(F.array_join(near, " ")).alias("around"))
-                   .select("doc_id", "entity", "around", F.explode(F.array_distinct(F.split("around", " "))).alias("term"))
+    beside = saved(entities.select("copy", "entity", F.lower(F.array_join(near, " ")).alias("around"))
+                   .select("copy", "entity", "around", F.explode(F.array_distinct(F.split("around", " "))).alias("term"))
                    .filter(F.col("term").rlike(r"\p{L}{3}") & (F.col("term") != F.col("entity"))))
-    pairs = saved(beside.select("term", "entity", F.xxhash64("around").alias("around")).distinct()
-                  .groupBy("term", "entity").agg(F.count("*").alias("together")).filter(F.col("together") >= SUPPORT))
-    in_docs = (found.select(F.explode(F.array_distinct(F.split(F.lower("text"), _GAP))).alias("term"))
-               .groupBy("term").agg(F.count("*").alias("documents")))
-    of_entity = entities.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    share = F.col("together") / F.col("documents")
-    n_docs = found.count()
-    disclosing = (pairs.join(in_docs, "term").join(of_entity, "entity")
-                  .filter((share >= SHARE) & (F.log2(share * n_docs / F.col("with_entity")) >= BITS))
+    pairs = saved(beside.groupBy("term", "entity").agg(F.count_distinct("copy").alias("together"),
+                                                       F.count_distinct(F.xxhash64("around")).alias("surroundings"))
+                  .filter(F.col("surroundings") >= SUPPORT))
+    texts = found.select("text").distinct()
+    in_texts = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), _GAP))).alias("term"))
+                .groupBy("term").agg(F.count("*").alias("texts")))
+    of_entity = entities.groupBy("entity").agg(F.count_distinct("copy").alias("with_entity"))
+    share = F.col("together") / F.col("texts")
+    n_texts = found.select(F.xxhash64("text").alias("copy")).distinct().count()
+    disclosing = (pairs.join(in_texts, "term").join(of_entity, "entity")
+                  .filter((share >= SHARE) & (F.log2(share * n_texts / F.col("with_entity")) >= BITS))
                   .select("term", "entity"))
     return (entities.select("doc_id", "entity").distinct().join(disclosing, "entity")
             .groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
