@@ -82,8 +82,10 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     pairs = saved(beside.groupBy("term", "entity").agg(F.count_distinct("copy").alias("together"),
                                                        F.count_distinct(F.xxhash64("around")).alias("surroundings"))
                   .filter(F.col("surroundings") >= SUPPORT))
-    texts = found.select("text").distinct()
-    in_texts = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), _GAP))).alias("term"))
+    # Terms have three letters or more, so only such words need to be moved when copies are brought together.
+    held = F.filter(F.array_distinct(F.split(F.lower("text"), _GAP)), lambda word: F.length(word) >= 3)
+    texts = found.select(F.xxhash64("text").alias("copy"), F.array_join(held, " ").alias("held")).distinct()
+    in_texts = (texts.select(F.explode(F.split("held", " ")).alias("term"))
                 .groupBy("term").agg(F.count("*").alias("texts")))
     of_entity = entities.groupBy("entity").agg(F.count_distinct("copy").alias("with_entity"))
     share = F.col("together") / F.col("texts")
