@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfrank.session import work_dir
+from shelfrank.session import scratch_path, work_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -14,3 +14,13 @@ def saved(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new Parquet table in the session's shared folder.
+
+    Spark knows the size of such a table, so it broadcasts the table in later joins only while it is small.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -89,8 +89,11 @@ class Texts:
         return np.flatnonzero(inside)
 
 
-def texts_of(column: pa.Array, lower: bool = False) -> Texts:
-    """Find the words of an Arrow string column; null counts as empty text."""
+def texts_of(column: pa.Array, lower: bool = False, between: np.ndarray = IS_SPACE) -> Texts:
+    """Find the words of an Arrow string column; null counts as empty text.
+
+    ``between`` tells for each byte whether it separates words.
+    """
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     size = int(offsets[-1] - offsets[0])
@@ -100,7 +103,7 @@ def texts_of(column: pa.Array, lower: bool = False) -> Texts:
     offsets = offsets - offsets[0]
     if lower:
         data = LOWER[data]
-    solid = ~IS_SPACE[data[:size]]
+    solid = ~between[data[:size]]
     edge = np.zeros(size + 1, bool)
     edge[offsets] = True
     before = edge[:-1].copy()
