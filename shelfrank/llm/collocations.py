@@ -27,7 +27,7 @@ from shelfrank.llm.tables import written
 from shelfrank.llm.words import hash_spans, mix, slices, texts_of
 from shelfrank.sources.tables import read_table
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: The bit table of frequent phrases has at most this many cells of 64 bits (32 MB).
 MOST_CELLS = 1 << 22
 
@@ -108,19 +108,14 @@ class PhraseIndex:
             yield found, count
 
 
-def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Byte spans as an Arrow array of strings."""
-    size = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    taken = data[np.repeat(starts - offsets[:-1], size) + np.arange(offsets[-1])]
-    return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)])
-
-
 def _numbered(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of texts, the number of each word in order (from 1), and whether a piece begins there."""
     t = texts_of(column, lower=True, between=_BETWEEN)
-    words = _strings(t.data, t.starts, t.ends).dictionary_encode()
-    pieces = np.cumsum(_ENDS_PIECE[t.data])[t.starts]
+    data = t.data[:t.offsets[-1]]
+    offsets = np.concatenate([[0], np.cumsum(t.ends - t.starts)])
+    words = pa.Array.from_buffers(pa.large_string(), len(t.starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~_BETWEEN[data]])])
+    words = words.dictionary_encode()
+    pieces = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), t.starts)
     begins = np.ones(len(t.starts), bool)
     begins[1:] = pieces[1:] != pieces[:-1]
     begins[t.first[:-1][t.n_words > 0]] = True
