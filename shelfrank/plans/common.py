@@ -46,7 +46,7 @@ def stage(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> Da
 
 
 def job_output(spark: SparkSession, folder: str, job: str, name: str) -> str:
-    """Where a job writes its named output for an input folder (replaced on each run)."""
+    """Where a job writes its named output for an input folder (a new version on each run)."""
     source = folder.rstrip("/")
     digest = hashlib.sha256(source.encode()).hexdigest()[:12]
     return output_path(spark, f"{source.rpartition('/')[2]}-{digest}", job, name)

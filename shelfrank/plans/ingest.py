@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from shelfrank.plans.common import job_output, table
 from shelfrank.session import scratch_path
 from shelfrank.sources.metadata import METADATA_COLUMNS, parse_metadata
+from shelfrank.sources.tables import new_part, publish
 from shelfrank.sources.reviews import (REVIEW_COLUMNS, audit_counts, category_of_file, check_audit,
                                        is_blank, parse_review_lines, salted_layout)
 
@@ -19,13 +20,15 @@ FILES_PER_CATEGORY = 4
 
 
 def ingest_review_lines(lines: DataFrame, out: str, files_per_category: int = FILES_PER_CATEGORY) -> DataFrame:
-    """Parse raw review lines, write them partitioned by category and audit the row counts."""
+    """Parse raw review lines, write them partitioned by category, and publish them once their row counts are right."""
     typed = parse_review_lines(lines, keep=["line_id"])
     laid_out = salted_layout(typed, "category", files_per_category, ["line_id"]).drop("line_id")
-    laid_out.write.mode("overwrite").partitionBy("category").parquet(out)
-    written = lines.sparkSession.read.parquet(out)
+    part = new_part(out)
+    laid_out.write.partitionBy("category").parquet(part)
+    written = lines.sparkSession.read.parquet(part)
     source = lines.filter(~is_blank("value")).select(category_of_file("file").alias("category"))
     check_audit(audit_counts(source, written), "review ingest")
+    publish(lines.sparkSession, out, [part])
     return written.select(*REVIEW_COLUMNS)
 
 
@@ -66,10 +69,12 @@ def review_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_metadata_lines(lines: DataFrame, out: str, files_per_category: int = FILES_PER_CATEGORY) -> DataFrame:
     """Store metadata lines unchanged per category and audit the row counts."""
+    part = new_part(out)
     (salted_layout(lines.select("category", "value", "line_id"), "category", files_per_category, ["line_id"])
-     .select("category", "value").write.mode("overwrite").partitionBy("category").parquet(out))
-    written = lines.sparkSession.read.parquet(out)
+     .select("category", "value").write.partitionBy("category").parquet(part))
+    written = lines.sparkSession.read.parquet(part)
     check_audit(audit_counts(lines.select("category"), written), "metadata ingest")
+    publish(lines.sparkSession, out, [part])
     return written.select("category", "value")
 
 

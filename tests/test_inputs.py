@@ -8,6 +8,7 @@ from shelfrank.plans import als_prep
 from shelfrank.plans.common import job_output, stage
 from shelfrank.sources.metadata import METADATA_COLUMNS, parse_metadata
 from shelfrank.sources.reviews import parse_review_lines
+from shelfrank.sources.tables import stored_table
 
 #: Damaged lines made up for the test; none of them is one JSON object.
 BROKEN = ['{"user_id": "U1"} tail', '{"user_id": "U1"},{"user_id": "U2"}', '{"user_id": "U1"}] more}', '{"user_id": "U1"',
@@ -56,4 +57,4 @@ def test_outputs_of_two_folders_stay_apart(spark, tmp_path):
         results.append(als_prep.als_interactions_union(spark, str(tmp_path / name), ("Electronics",)))
     assert [r.count() for r in results] == [1, 2]
     path = job_output(spark, str(tmp_path / "two"), "als_interactions_union", "interactions")
-    assert spark.newSession().read.parquet(path).count() == 2
+    assert stored_table(spark.newSession(), path).count() == 2
