@@ -1,4 +1,4 @@
-"""Streaming queries over the given tables.
+"""Streaming jobs run over stored tables, as a backfill or a rehearsal does.
 
 The tables are static, so these functions first land their rows as files in arrival order
 (review lines by ``arrived_at``, reviews in stored row order), wave by wave, and stop and
@@ -30,6 +30,7 @@ def _land_review_lines(spark: SparkSession, folder: str, waves: int) -> list:
 
 
 def streaming_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed reviews ingested from raw files as they arrive, with a stop and a restart after each wave."""
     landing, store, ckpt = (scratch_path(spark, x) for x in ("landing", "review-store", "ingest-ckpt"))
     for w, wave in _land_review_lines(spark, folder, WAVES):
         wave.repartition("file").write.mode("append").parquet(landing)
@@ -57,12 +58,14 @@ def _run_over_reviews(spark: SparkSession, folder: str, start) -> None:
 
 
 def streaming_user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's latest positive reviews, kept up to date while reviews arrive."""
     sink = scratch_path(spark, "history-sink")
     _run_over_reviews(spark, folder, lambda s, c: start_user_history(s, sink, c))
     return read_user_history(spark, sink)
 
 
 def streaming_weekly_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive reviews of each item and week, late rows included."""
     sink = scratch_path(spark, "weekly-sink")
     _run_over_reviews(spark, folder, lambda s, c: start_weekly_item_counts(s, sink, c))
     return read_weekly_item_counts(spark, sink)
