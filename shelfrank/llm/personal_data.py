@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfrank.llm.spans import SPAN, located
-from shelfrank.llm.tables import saved
+from shelfrank.llm.tables import written
 from shelfrank.sources.tables import read_table
 
 # A match can begin where the last one ended or where no character of its first part stands before; that is
@@ -36,7 +36,7 @@ _BYTES = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 WORD = r"[^\x20\x09-\x0D]+"
 _GAP = r"[\x20\x09-\x0D]+"
 REACH, SUPPORT, SHARE, BITS = 3, 3, 0.5, 6.0
-#: Characters on either side in which the neighbouring words are looked for.
+#: Characters on either side in which the neighbouring words are looked for first.
 _SIDE = 80
 
 
@@ -62,30 +62,39 @@ def find_by_form(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({kind: _passing(located(body, pattern), _TESTS[kind]) for kind, pattern in PATTERNS.items()})
 
 
+def _beside(text: Column, at: Column, before: bool) -> Column:
+    """The pieces of text next to a place, nearest first: what touches the place and ``REACH`` words.
+
+    A short stretch mostly holds them. Where it doesn't, because words are very long, the whole side is cut up.
+    """
+    near = F.greatest(at - _SIDE, F.lit(0)) if before else F.least(at + _SIDE, F.length(text))
+    short = F.split(F.substring(text, near + 1, at - near) if before else F.substring(text, at + 1, near - at), _GAP, -1)
+    whole = F.split(F.substring(text, F.lit(1), at) if before else F.substring(text, at + 1, F.length(text)), _GAP, -1)
+    # The outermost piece of a stretch that ends within the text may be part of a word.
+    ends_inside = (near > 0) if before else (near < F.length(text))
+    pieces = F.when(ends_inside & (F.size(short) <= REACH + 1), whole).otherwise(short)
+    return F.slice(F.reverse(pieces) if before else pieces, 1, REACH + 1)
+
+
 def revealing_terms(found: DataFrame) -> DataFrame:
     """(doc_id, terms): the terms to hide in each document, from rows with doc_id, text and the kinds' spans."""
     every = F.concat(*(F.col(kind) for kind in PATTERNS))
-    entities = (found.filter("doc_id is not null").filter(F.size(every) > 0)
-                .select("doc_id", "text", F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(every)).alias("s"))
-                .withColumn("entity", F.lower("s.hit")))
-    start = F.greatest(F.col("s.start") - _SIDE, F.lit(0))
-    left = F.split(F.substring("text", start + 1, F.col("s.start") - start), _GAP, -1)
-    right = F.split(F.substring("text", F.col("s.end") + 1, F.lit(_SIDE)), _GAP, -1)
-    # Where the text goes on, the outermost pieces may be parts of words; the innermost are what touches the entity.
-    cut_left, cut_right = start > 0, F.col("s.end") + _SIDE < F.length("text")
-    left = F.slice(left, F.when(cut_left, 2).otherwise(1), F.lit(_SIDE + 1))
-    right = F.reverse(F.slice(F.reverse(right), F.when(cut_right, 2).otherwise(1), F.lit(_SIDE + 1)))
-    near = F.concat(F.reverse(F.slice(F.reverse(left), 1, REACH + 1)), F.slice(right, 1, REACH + 1))
-    beside = saved(entities.select("copy", "entity", F.lower(F.array_join(near, " ")).alias("around"))
-                   .select("copy", "entity", "around", F.explode(F.array_distinct(F.split("around", " "))).alias("term"))
-                   .filter(F.col("term").rlike(r"\p{L}{3}") & (F.col("term") != F.col("entity"))))
-    pairs = saved(beside.groupBy("term", "entity").agg(F.count_distinct("copy").alias("together"),
-                                                       F.count_distinct(F.xxhash64("around")).alias("surroundings"))
-                  .filter(F.col("surroundings") >= SUPPORT))
-    # Terms have three letters or more, so only such words need to be moved when copies are brought together.
-    held = F.filter(F.array_distinct(F.split(F.lower("text"), _GAP)), lambda word: F.length(word) >= 3)
-    texts = found.select(F.xxhash64("text").alias("copy"), F.array_join(held, " ").alias("held")).distinct()
-    in_texts = (texts.select(F.explode(F.split("held", " ")).alias("term"))
+    around = F.concat(_beside(F.col("text"), F.col("s.start"), True), _beside(F.col("text"), F.col("s.end"), False))
+    entities = written(found.filter("doc_id is not null").filter(F.size(every) > 0)
+                       .select("doc_id", "text", F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(every)).alias("s"))
+                       .select("doc_id", "copy", F.lower("s.hit").alias("entity"), F.lower(F.array_join(around, " ")).alias("around")),
+                       "entities")
+    beside = (entities.select("copy", "entity", "around", F.explode(F.array_distinct(F.split("around", " "))).alias("term"))
+              .filter(F.col("term").rlike(r"\p{L}{3}") & (F.col("term") != F.col("entity"))))
+    # A common word stands beside many entities. That alone puts its share for each of them below the limit, so only
+    # the other words are counted in all texts.
+    beside_any = beside.groupBy("term").agg(F.count_distinct("copy").alias("beside_any"))
+    pairs = written(beside.groupBy("term", "entity").agg(F.count_distinct("copy").alias("together"),
+                                                         F.count_distinct(F.xxhash64("around")).alias("surroundings"))
+                    .filter(F.col("surroundings") >= SUPPORT).join(beside_any, "term")
+                    .filter(F.col("together") >= SHARE * F.col("beside_any")).drop("beside_any"), "terms")
+    words = found.select(F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(F.split(F.lower("text"), _GAP))).alias("term"))
+    in_texts = (words.join(written(pairs.select("term").distinct(), "possible-terms"), "term", "left_semi").distinct()
                 .groupBy("term").agg(F.count("*").alias("texts")))
     of_entity = entities.groupBy("entity").agg(F.count_distinct("copy").alias("with_entity"))
     share = F.col("together") / F.col("texts")
@@ -93,19 +102,19 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     disclosing = (pairs.join(in_texts, "term").join(of_entity, "entity")
                   .filter((share >= SHARE) & (F.log2(share * n_texts / F.col("with_entity")) >= BITS))
                   .select("term", "entity"))
-    return (entities.select("doc_id", "entity").distinct().join(disclosing, "entity")
-            .groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    return written(entities.select("doc_id", "entity").distinct().join(disclosing, "entity")
+                   .groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the spans of each kind and, as ``term``, those of disclosing terms."""
     found = find_by_form(docs)
-    terms = revealing_terms(found.select("doc_id", "text", *PATTERNS)).withColumnRenamed("doc_id", "term doc")
-    quoted = F.transform("terms", lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    terms = revealing_terms(found.select("doc_id", "text", *PATTERNS)).select(F.col("doc_id").alias("term doc"), F.col("terms").alias("terms to hide"))
+    quoted = F.transform("terms to hide", lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     pattern = F.concat(F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
-    spans = F.when(F.col("terms").isNotNull(), located(F.col("text"), pattern)).otherwise(F.array().cast(SPAN))
+    spans = F.when(F.col("terms to hide").isNotNull(), located(F.col("text"), pattern)).otherwise(F.array().cast(SPAN))
     return (found.join(terms, found["doc_id"] == terms["term doc"], "left").withColumn("term", spans)
-            .drop("term doc", "terms"))
+            .drop("term doc", "terms to hide"))
 
 
 def redact() -> Column:
