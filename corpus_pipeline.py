@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfrank.llm import bpe, language, mixing, near_duplicates, personal_data
+from shelfrank.llm.tables import written
 from shelfrank.session import scratch_path
 from shelfrank.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def keep_written_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    extra = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
+    extra = written(near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id"), "extra-documents")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from shelfrank.llm.components import components
-from shelfrank.llm.tables import saved
+from shelfrank.llm.tables import saved, written
 from shelfrank.llm.words import annotate, mix, roll, texts_of
 from shelfrank.sources.tables import read_table
 
@@ -45,6 +45,8 @@ _MARGIN = 0.2
 #: Most rows and, but for single longer texts, shingles of a block.
 _BLOCK, _BLOCK_SHINGLES = 2000, 2_000_000
 _ROUNDS = 4
+#: Bytes of text whose shingles a task holds at once, but for single longer texts.
+_SLICE = 1 << 20
 
 
 def _seed(turn: int) -> np.uint64:
@@ -132,7 +134,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
     fields = [StructField("n_shingles", LongType()), StructField("same", LongType()),
               StructField("registers", BinaryType())]
-    return annotate(docs, "text", fields, measure, ["doc_id"])
+    return annotate(docs, "text", fields, measure, ["doc_id"], _SLICE)
 
 
 def _band_keys(bands: np.ndarray) -> np.ndarray:
@@ -156,14 +158,19 @@ def _buckets(classes: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, set) with all shingle hashes of the wanted documents."""
+    """(doc_id, set) with all shingle hashes of the wanted documents.
+
+    Their ids are written first. Spark then knows how many there are, and while they are few it picks the texts out of
+    the scan instead of moving all texts.
+    """
+    wanted = written(wanted, "wanted-documents")
 
     def full(column: pa.Array) -> list:
         sets, first = shingle_sets(column, shingle)
         return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.view(np.int64)))]
 
     return annotate(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "text",
-                    [StructField("set", ArrayType(LongType()))], full, ["doc_id"])
+                    [StructField("set", ArrayType(LongType()))], full, ["doc_id"], _SLICE)
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
