@@ -235,7 +235,7 @@ def encode(docs: DataFrame, tokenizer: str, keep: list[str] | None = None, ids:
 
     fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
               StructField("decoded_sha256", StringType())] + [StructField("ids", ArrayType(IntegerType()))] * ids
-    return annotate(docs, "text", fields, measure, keep, limit=16 << 20)
+    return annotate(docs, "text", fields, measure, keep)
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

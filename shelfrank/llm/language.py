@@ -164,7 +164,7 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     named = annotate(docs, "text", [StructField("lang_pred", StringType()), StructField("score", DoubleType())],
-                     measure, None if keep is None else [*keep, "text"] if "text" not in keep else keep)
+                     measure, None if keep is None else [*keep, "text"] if "text" not in keep else keep, limit=1 << 20)
     result = (named.withColumn("score", F.when(lettered, F.col("score")).otherwise(0.0))
               .withColumn("lang_pred", F.when(lettered, F.col("lang_pred")).otherwise("und")))
     return result if keep is None else result.select(*keep, "lang_pred", "score")
