@@ -6,8 +6,8 @@ No step gathers a user's whole history into one row or one task:
   over many partitions;
 * an example needs only the last ``n`` history entries before some cut (its user's history
   length, or, for causal examples, the number of entries earlier than its own time). Entries are
-  grouped in fixed-size buckets of consecutive positions, and each example joins just the few
-  buckets covering its window ``[cut - w, cut)``. When removing the positive item leaves fewer
+  kept in rows of ``BUCKET`` consecutive positions, and each example joins just the two or three
+  rows covering its window ``[cut - w, cut)``. When removing the positive item leaves fewer
   than ``n`` entries in the window, the window doubles for those examples only, until the
   history start is reached, so the result is exact while the work per example stays near ``n``.
 """
@@ -48,23 +48,24 @@ def history_counts_before(examples: DataFrame, hist: DataFrame, user: str = "use
     return examples.join(cuts, "example_id")
 
 
-def _gather(pending: DataFrame, hist: DataFrame, width: int, n: int, user: str, item: str,
-            pos_item: str) -> DataFrame:
+def history_buckets(hist: DataFrame, user: str = "user_id", item: str = "parent_asin") -> DataFrame:
+    """Each user's entries in rows of ``BUCKET`` positions: ``_u``, ``_bucket`` and the array ``_entries``."""
+    place = F.col("position") - 1
+    entry = F.struct(place.alias("_pos0"), F.col(item).alias("item"), F.col("rating").alias("rating"))
+    return (hist.groupBy(F.col(user).alias("_u"), F.floor(place / BUCKET).alias("_bucket"))
+            .agg(F.collect_list(entry).alias("_entries")))
+
+
+def _gather(pending: DataFrame, buckets: DataFrame, width: int, n: int, user: str, pos_item: str) -> DataFrame:
     lo = F.greatest(F.col("_cut") - F.lit(width), F.lit(0))
     windows = (pending.withColumn("_lo", lo)
                .withColumn("_bucket", F.explode(F.sequence(
                    (F.col("_lo") / BUCKET).cast("long"),
                    F.greatest((F.col("_cut") - 1) / BUCKET, F.col("_lo") / BUCKET).cast("long")))))
-    h = hist.select(F.col(user).alias("_u"), F.col(item).alias("_item"), F.col("rating").alias("_rating"),
-                    (F.col("position") - 1).alias("_pos0"), ((F.col("position") - 1) / BUCKET).cast("long").alias("_hb"))
-    cond = ((windows[user] == h["_u"]) & (windows["_bucket"] == h["_hb"]) & (h["_pos0"] >= windows["_lo"])
-            & (h["_pos0"] < windows["_cut"]) & (h["_item"] != windows[pos_item]))
-    joined = windows.join(h, cond, "left")
-    keep = [c for c in pending.columns]
-    grouped = joined.groupBy(*keep, "_lo").agg(
-        F.collect_list(F.when(F.col("_item").isNotNull(),
-                              F.struct(F.col("_pos0"), F.col("_item").alias("item"),
-                                       F.col("_rating").alias("rating")))).alias("_got"))
+    joined = windows.join(buckets.withColumnRenamed("_u", user), [user, "_bucket"], "left")
+    fits = F.filter("_entries", lambda e: (e["_pos0"] >= F.col("_lo")) & (e["_pos0"] < F.col("_cut"))
+                    & (e["item"] != F.col(pos_item)))
+    grouped = joined.groupBy(*pending.columns, "_lo").agg(F.flatten(F.collect_list(fits)).alias("_got"))
     return (grouped.withColumn("_got", F.array_sort("_got"))
             .withColumn("_done", (F.size("_got") >= n) | (F.col("_lo") == 0)))
 
@@ -75,10 +76,10 @@ def recent_history(examples: DataFrame, hist: DataFrame, n: int = 50, user: str
     """Attach ``_hist``: the last ``n`` history entries before ``_cut`` whose item is not the
     example's ``pos_item``, oldest first, as structs (``_pos0``, ``item``, ``rating``)."""
     width = first_width or 2 * n
-    pending = examples
+    pending, buckets = examples, history_buckets(hist, user, item)
     done_parts = []
     while True:
-        gathered = _gather(pending, hist, width, n, user, item, pos_item).checkpoint(eager=True)
+        gathered = _gather(pending, buckets, width, n, user, pos_item).checkpoint(eager=True)
         done_parts.append(gathered.filter("_done"))
         pending = gathered.filter(~F.col("_done")).select(*examples.columns)
         if pending.limit(1).count() == 0:

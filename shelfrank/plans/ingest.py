@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -11,23 +9,15 @@ from shelfrank.plans.common import job_output, table
 from shelfrank.session import scratch_path
 from shelfrank.sources.metadata import METADATA_COLUMNS, parse_metadata
 from shelfrank.sources.tables import new_part, publish
-from shelfrank.sources.reviews import (REVIEW_COLUMNS, audit_counts, category_of_file, check_audit,
-                                       is_blank, parse_review_lines, salted_layout)
-
-log = logging.getLogger(__name__)
-
-FILES_PER_CATEGORY = 4
+from shelfrank.sources.reviews import (REVIEW_COLUMNS, by_key, category_of_file, is_blank, parse_review_lines,
+                                       write_audited)
 
 
-def ingest_review_lines(lines: DataFrame, out: str, files_per_category: int = FILES_PER_CATEGORY) -> DataFrame:
+def ingest_review_lines(lines: DataFrame, out: str) -> DataFrame:
     """Parse raw review lines, write them partitioned by category, and publish them once their row counts are right."""
-    typed = parse_review_lines(lines, keep=["line_id"])
-    laid_out = salted_layout(typed, "category", files_per_category, ["line_id"]).drop("line_id")
+    keys = [r[0] for r in lines.select(category_of_file("file")).distinct().collect()]
     part = new_part(out)
-    laid_out.write.partitionBy("category").parquet(part)
-    written = lines.sparkSession.read.parquet(part)
-    source = lines.filter(~is_blank("value")).select(category_of_file("file").alias("category"))
-    check_audit(audit_counts(source, written), "review ingest")
+    written = write_audited(parse_review_lines(lines), part, keys, "review ingest")
     publish(lines.sparkSession, out, [part])
     return written.select(*REVIEW_COLUMNS)
 
@@ -46,10 +36,8 @@ def infer_review_schemas(lines: DataFrame, sampling_ratio: float = 1.0) -> DataF
     """
     spark = lines.sparkSession
     staged = scratch_path(spark, "review-text")
-    (salted_layout(lines.filter(~is_blank("value"))
-                   .select(category_of_file("file").alias("category"), "value", "line_id"),
-                   "category", FILES_PER_CATEGORY, ["line_id"])
-     .select("category", "value").write.partitionBy("category").text(staged))
+    by_key(lines.filter(~is_blank("value")).select(category_of_file("file").alias("category"), "value")).write.partitionBy(
+        "category").text(staged)
     categories = [r[0] for r in spark.read.text(staged).select("category").distinct().collect()]
     rows = []
     for cat in sorted(categories):
@@ -67,13 +55,11 @@ def review_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return infer_review_schemas(table(spark, folder, "review_lines"))
 
 
-def ingest_metadata_lines(lines: DataFrame, out: str, files_per_category: int = FILES_PER_CATEGORY) -> DataFrame:
-    """Store metadata lines unchanged per category and audit the row counts."""
+def ingest_metadata_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Store metadata lines unchanged per category, and publish them once their row counts are right."""
+    keys = [r[0] for r in lines.select("category").distinct().collect()]
     part = new_part(out)
-    (salted_layout(lines.select("category", "value", "line_id"), "category", files_per_category, ["line_id"])
-     .select("category", "value").write.partitionBy("category").parquet(part))
-    written = lines.sparkSession.read.parquet(part)
-    check_audit(audit_counts(lines.select("category"), written), "metadata ingest")
+    written = write_audited(lines.select("category", "value"), part, keys, "metadata ingest")
     publish(lines.sparkSession, out, [part])
     return written.select("category", "value")
 

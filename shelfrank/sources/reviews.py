@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,14 +56,13 @@ def parse_review_lines(lines: DataFrame, value_col: str = "value", file_col: str
     return with_json_fields(filled, value_col, REVIEW_SCHEMA, as_json=("images",)).select(*REVIEW_COLUMNS, *keep)
 
 
-def salted_layout(df: DataFrame, key: str, files_per_key: int, salt_from: list[str]) -> DataFrame:
-    """Spread each ``key`` over at most ``files_per_key`` write tasks.
+def by_key(rows: DataFrame, key: str = "category") -> DataFrame:
+    """Bring the rows of each ``key`` together for writing, in tasks of about equal size.
 
-    Rows of one key go to ``files_per_key`` hash buckets of their own columns, so a hot category is
-    written by several tasks while every key still ends in a bounded number of files.
+    A large key is split over as many tasks as its size asks for, and small ones share a task, so files are bounded
+    by ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` whatever the number of rows.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(files_per_key))
-    return df.repartition(F.col(key), salt)
+    return rows.hint("rebalance", key)
 
 
 def audit_counts(source: DataFrame, written: DataFrame, key: str = "category") -> DataFrame:
@@ -76,6 +75,25 @@ def audit_counts(source: DataFrame, written: DataFrame, key: str = "category") -
             .withColumn("ok", F.col("rows_read") == F.col("rows_written")))
 
 
+def write_audited(rows: DataFrame, path: str, keys: list, what: str, key: str = "category") -> DataFrame:
+    """Write ``rows`` in a folder for each of ``keys`` and return them read back; an error if any were lost or doubled.
+
+    Rows are counted on their way to the files, so the source is read once. Tasks that run again after an executor
+    was lost count theirs twice; if the counts differ, a second reading of the source settles it.
+    """
+    counted = Observation()
+    counts = [F.count_if(F.col(key).eqNullSafe(F.lit(k))).alias(f"key_{i}") for i, k in enumerate(keys)]
+    by_key(rows.observe(counted, F.count(F.lit(1)).alias("all"), *counts), key).write.partitionBy(key).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    wrote = {r[0]: r[1] for r in written.groupBy(key).count().collect()}
+    # Spark gives no counts for a plan that it found to be empty.
+    read = counted.get if wrote else {"all": None}
+    if sum(wrote.values()) != read["all"] or any(wrote.get(k, 0) != read[f"key_{i}"] for i, k in enumerate(keys)):
+        check_audit(audit_counts(rows, written, key), what)
+    log.info("%s: wrote %s", what, wrote)
+    return written
+
+
 def check_audit(audit: DataFrame, what: str) -> list:
     """Raise when any key's written count differs from its read count; return the audit rows."""
     rows = audit.orderBy(audit.columns[0]).collect()
