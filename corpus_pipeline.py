@@ -16,10 +16,18 @@ from shelfrank.session import scratch_path
 from shelfrank.sources.tables import read_table
 
 
-def keep_written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or without a letter."""
-    named = language.identify(docs, language.learn(docs))
-    return named.filter("lang_pred != 'und'").select(docs.columns)
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are in none of the languages learned, and name the language of those without one.
+
+    The languages are those of ``lang``. A text goes if each of them codes it worse than plain bytes of 8 bits, or if
+    it has no letter. Without any labelled text there is nothing to compare with, and every text with a letter stays.
+    """
+    trees = language.learn(docs)
+    named = language.identify(docs, trees)
+    if not trees.languages:
+        return named.filter(F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    return (named.filter("bits_per_byte <= 8").withColumn("lang", F.coalesce("lang", "lang_pred"))
+            .select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 STAGES = [
-    ("language", keep_written_language),
+    ("language", keep_known_languages),
     ("near duplicates", keep_one_of_each_group),
     ("personal data", hide_personal_data),
     ("source mix", mix_sources),

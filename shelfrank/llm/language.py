@@ -4,11 +4,12 @@ Each language has byte contexts of up to ``order`` bytes with counts of the byte
 context has not seen costs an escape to the next shorter context (of ``d`` distinct bytes seen ``n`` times in
 all, the escape has probability ``d / (n + d)``); below the empty context all 256 bytes are equal. The code
 length of a text under each language's frozen counts gives the language, and the share of the best language
-among all, at equal odds beforehand, gives the score.
+among all, at equal odds beforehand, gives the score. The best language's code length per byte tells how well that
+language fits: plain bytes take 8 bits, so a text that takes more is in none of the languages learned.
 
 Contexts start anew with each word, so a word costs the same wherever it stands and is coded once for each
 slice of texts. Texts that are null or hold no letter get ``und`` and score 0, as do all texts when there is
-nothing to learn from. Of languages that code a text equally well, the first in code point order is named.
+nothing to learn from; they have no code length. Rows that repeat are judged one by one. Of languages that code a text equally well, the first in code point order is named.
 """
 
 from __future__ import annotations
@@ -146,28 +147,32 @@ def learn(docs: DataFrame, docs_per_language: int = 1000, order: int = ORDER) ->
 
 
 def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, from the text alone."""
+    """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte``, from the text alone."""
     sent = docs.sparkSession.sparkContext.broadcast(trees)
 
     def measure(column: pa.Array) -> list:
         model = sent.value
         n = len(column)
         if not model.languages:
-            return [pa.array(["und"] * n), np.zeros(n)]
+            return [pa.array(["und"] * n), np.zeros(n), np.zeros(n)]
         words, place, owner = distinct_words(column)
         costs = model.word_costs(words)
-        costs[np.asarray(pc.binary_length(words)) == 0] = 0
+        length = np.asarray(pc.binary_length(words))
+        costs[length == 0] = 0
+        coded = np.bincount(owner, np.where(length > 0, length + 1, 0)[place], n)
         total = np.stack([np.bincount(owner, c[place], n) for c in costs.T], 1)
         best = total.argmax(1)
         score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-        return [pa.array(model.languages).take(pa.array(best)), score]
+        return [pa.array(model.languages).take(pa.array(best)), score, -total.max(1) / np.log(2) / np.maximum(coded, 1)]
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    named = annotate(docs, "text", [StructField("lang_pred", StringType()), StructField("score", DoubleType())],
+    made = {"lang_pred": StringType(), "score": DoubleType(), "bits_per_byte": DoubleType()}
+    named = annotate(docs, "text", [StructField(*field) for field in made.items()],
                      measure, None if keep is None else [*keep, "text"] if "text" not in keep else keep, limit=1 << 20)
     result = (named.withColumn("score", F.when(lettered, F.col("score")).otherwise(0.0))
+              .withColumn("bits_per_byte", F.when(lettered & (F.col("lang_pred") != "und"), F.col("bits_per_byte")))
               .withColumn("lang_pred", F.when(lettered, F.col("lang_pred")).otherwise("und")))
-    return result if keep is None else result.select(*keep, "lang_pred", "score")
+    return result if keep is None else result.select(*keep, *made)
 
 
 def held_out(fold: int):

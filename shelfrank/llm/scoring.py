@@ -127,14 +127,14 @@ def subtrees(docs: DataFrame, n_groups: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {}
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 packed, starts = text_grams(part["text"])
                 groups = pc.fill_null(part["group"], n_groups).to_numpy()
                 group = np.repeat(groups, np.diff(starts, append=len(packed)))
                 for g in np.unique(groups).tolist():
                     mine = found.setdefault(g, [])
                     mine.append(np.unique(packed[group == g], return_counts=True))
-                    if sum(len(x) for x, _ in mine) > _TOGETHER << 4:
+                    if sum(len(x) for x, _ in mine) > _TOGETHER << 3:
                         yield blocks(g, found.pop(g))
         for g, rest in found.items():
             yield blocks(g, rest)
@@ -356,7 +356,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         known, *known_scores = sent.value
         base = np.log10((count + 0.5) / smooth)
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 size = part.num_rows
                 distinct, place, owner = distinct_words(part["text"])
                 real = np.asarray(pc.binary_length(distinct))[place] > 0
@@ -381,10 +381,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 width = max(len(distinct), 1)
                 pair, times = np.unique(owner[~hit] * width + place[~hit], return_counts=True)
                 away = np.flatnonzero(~seen[of])
-                rows = np.concatenate([pair // width, np.searchsorted(starts, away, "right") - 1])
+                # Rare grams in order, each once for a text: rows alike lie side by side and pack well.
+                rare, n_rare = np.unique(of[away] * size + np.searchsorted(starts, away, "right") - 1, return_counts=True)
+                rows = np.concatenate([pair // width, rare % size])
                 yield pa.RecordBatch.from_arrays([
-                    part["row"].take(pa.array(rows)), pa.array(np.concatenate([key[pair % width], packed[away].view(np.int64)])),
-                    pa.array(np.concatenate([times, np.ones(len(away), np.int64)])), pa.nulls(len(rows), sums.type)],
+                    part["row"].take(pa.array(rows)), pa.array(np.concatenate([key[pair % width], grams[rare // size].view(np.int64)])),
+                    pa.array(np.concatenate([times, n_rare])), pa.nulls(len(rows), sums.type)],
                     names=schema.fieldNames())
 
     found = (docs.select("doc_id", "text", "train", F.monotonically_increasing_id().alias("row"))
