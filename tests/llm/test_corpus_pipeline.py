@@ -1,10 +1,10 @@
 """The stages from raw documents to token ids, on texts made up for the test."""
 
-import hashlib
 import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfrank.llm import language
@@ -52,6 +52,6 @@ def test_whole_pipeline(spark, tmp_path):
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in got} <= set(range(24)) | {52} and len({r.doc_id for r in got}) > 12
-    spelled = {hashlib.sha256(t.encode()).hexdigest(): i for i, t, *_ in reversed(rows) if t}
-    assert all(spelled.get(r.decoded_sha256) == r.doc_id for r in got if r.doc_id != 52)
-    assert not [r for r in got if r.doc_id == 52 and r.decoded_sha256 in spelled]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    own = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t, *_ in rows}
+    assert all((list(r.ids) == own[r.doc_id]) == (r.doc_id != 52) for r in got)
