@@ -18,11 +18,11 @@ PROFILE_COLUMNS = [c for c in REVIEW_COLUMNS]
 
 
 def _activity(reviews: DataFrame, key: str, prefix: str, accuracy: int) -> DataFrame:
-    per_key = (reviews.filter(F.col(key).isNotNull())
-               .groupBy("category", key).agg(F.count(F.lit(1)).alias("_n")))
+    """Number of keys and their rows per category. A category without any key has 0 keys and null statistics."""
+    per_key = reviews.groupBy("category", key).agg(F.count(key).alias("_n")).withColumn("_n", F.when(F.col("_n") > 0, F.col("_n")))
     q = F.percentile_approx("_n", [0.25, 0.5, 0.75], accuracy)
     stats = per_key.groupBy("category").agg(
-        F.count(F.lit(1)).cast("double").alias(f"{prefix}s"),
+        F.count("_n").cast("double").alias(f"{prefix}s"),
         F.min("_n").cast("double").alias(f"{prefix}_min"), q.alias("_q"),
         F.max("_n").cast("double").alias(f"{prefix}_max"), F.avg("_n").alias(f"{prefix}_mean"))
     stats = stats.select("category", f"{prefix}s", f"{prefix}_min",
@@ -53,8 +53,7 @@ def category_profile(reviews: DataFrame, accuracy: int = 100000) -> DataFrame:
     totals = by_rating.groupBy("category").agg(
         F.sum("_rows").alias("rows"), *[F.sum(f"null_{c}").alias(f"null_{c}") for c in cols])
     totals_long = _long(totals, ["rows"] + [f"null_{c}" for c in cols])
-    users = _activity(reviews, "user_id", "user", accuracy).withColumn(
-        "metric", F.when(F.col("metric") == "users", "users").otherwise(F.col("metric")))
+    users = _activity(reviews, "user_id", "user", accuracy)
     items = _activity(reviews, "parent_asin", "item", accuracy)
     return (hist.unionByName(totals_long).unionByName(users).unionByName(items)
             .select("category", "metric", "value"))

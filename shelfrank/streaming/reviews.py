@@ -71,13 +71,13 @@ HISTORY_STATE = T.StructType([
 
 def _latest_n(n: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b[["parent_asin", "rating", "timestamp"]] for b in batches]
-        if state.exists:
-            items, ratings, times = state.get
-            parts.append(pd.DataFrame({"parent_asin": list(items), "rating": list(ratings), "timestamp": list(times)}))
-        rows = pd.concat(parts, ignore_index=True)
-        rows = rows.sort_values(["timestamp", "parent_asin", "rating"], ascending=[False, True, True],
-                                kind="stable").head(n)
+        kept = ["parent_asin", "rating", "timestamp"]
+        rows = pd.DataFrame(dict(zip(kept, map(list, state.get)))) if state.exists else None
+        # A user's rows come in several batches; no more than one of them and the newest n are held at once.
+        for batch in batches:
+            rows = batch[kept] if rows is None else pd.concat([rows, batch[kept]], ignore_index=True)
+            rows = rows.sort_values(["timestamp", "parent_asin", "rating"], ascending=[False, True, True],
+                                    kind="stable").head(n)
         state.update((rows["parent_asin"].tolist(), rows["rating"].astype(float).tolist(),
                       rows["timestamp"].astype("int64").tolist()))
         yield pd.DataFrame({"user_id": key[0], "rank": range(1, len(rows) + 1), "parent_asin": rows["parent_asin"].values,

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.operators.interactions import full_kcore
 from shelfrank.operators.history import history_entries, training_examples
 from shelfrank.operators.negatives import sample_unseen
 from shelfrank.operators.retrieval import topk_by_dot
@@ -113,3 +114,17 @@ def test_sampled_negatives_are_distinct_unseen_and_as_many_as_there_are(spark):
 def test_rounds_grow_once_many_blocks_would_be_averaged():
     s = Settings(rounds=8, averaged=100)
     assert [rounds_in_epoch(n, s) for n in (1, 8, 800, 801, 80_000)] == [1, 8, 8, 9, 800]
+
+
+def test_full_core_is_the_largest_subset_that_holds(spark):
+    # A chain that loses one link per round, beside a block of four users and four items that stays.
+    rows = [(f"u{a}", f"i{b}") for a in range(4) for b in range(4)]
+    rows += [(f"chain{n // 2}", f"link{(n + 1) // 2}") for n in range(40)] + [("u0", None), (None, "i0"), ("u1", "i1")]
+    got = sorted(map(tuple, full_kcore(spark.createDataFrame(rows, "user_id string, parent_asin string"), 2, 2).collect()))
+    left = [r for r in rows if None not in r]
+    while True:
+        kept = [r for r in left if all(sum(o[k] == r[k] for o in left) >= 2 for k in (0, 1))]
+        if kept == left:
+            break
+        left = kept
+    assert got == sorted(left) and len(left) == 17
