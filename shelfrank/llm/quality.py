@@ -3,7 +3,8 @@
 ``ledger`` stores each text's measurements and one bit per failed rule. Policies name the rules that
 remove a document, so a new policy, or the question what a rule costs, needs no second pass over texts.
 
-Letters and capitals are counted in every script. Null and empty texts have no words and fail ``few_words``.
+Letters and capitals are counted in every script. Long words are no fault where most letters belong to scripts that
+put no spaces between words. Null and empty texts have no words and fail ``few_words``.
 Repeated rows are judged one by one.
 """
 
@@ -22,7 +23,7 @@ from shelfrank.llm.words import IS_SPACE, annotate, covered, hash_spans, mix, ro
 from shelfrank.sources.tables import read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-            "n_upper", "n_letters", "n_stutter"]
+            "n_upper", "n_letters", "n_stutter", "n_unspaced"]
 
 #: Each rule is true for a text that fails it. A rule's place is its bit, so new rules go to the end.
 RULES: dict[str, Column | str] = {
@@ -30,7 +31,7 @@ RULES: dict[str, Column | str] = {
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "symbols": "100 * n_symbols > 10 * n_words",
     "repeated_lines": "100 * n_dup_lines > 60 * n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
+    "word_length": "word_chars < 2 * n_words or (word_chars > 20 * n_words and 2 * n_unspaced <= n_letters)",
     "shouting": "100 * n_upper > 50 * n_letters",
     "stutter": "100 * n_stutter > 30 * n_words",
 }
@@ -41,6 +42,10 @@ POLICIES = {
     "strict-1": list(RULES),
 }
 
+#: Scripts without spaces between words, first and last code point: Thai to Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF),
+            (0x20000, 0x323AF)]
+
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -52,9 +57,12 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @cache
 def _letter_kinds() -> np.ndarray:
-    """For every code point: 2 for a capital, 1 for another letter, 0 for anything else."""
-    kinds = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    return np.fromiter((2 if k == "Lu" else k[0] == "L" for k in kinds), np.uint8, sys.maxunicode + 1)
+    """For every code point: 3 for a letter of ``UNSPACED``, 2 for a capital, 1 for another letter, 0 for anything else."""
+    names = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    kinds = np.fromiter((2 if k == "Lu" else k[0] == "L" for k in names), np.uint8, sys.maxunicode + 1)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= 3
+    return kinds
 
 
 def _letters(data: np.ndarray, size: int) -> np.ndarray:
@@ -116,6 +124,7 @@ def measure(column: pa.Array, window: int = 8) -> list[np.ndarray]:
         _per_text(letters == 2, t.offsets),
         _per_text(letters > 0, t.offsets),
         _per_text(stutter, t.first),
+        _per_text(letters == 3, t.offsets),
     ]
 
 
