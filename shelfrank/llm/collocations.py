@@ -30,6 +30,7 @@ from shelfrank.sources.tables import read_table
 SHARD_BYTES = 8 << 20
 #: The bit table of frequent phrases has at most this many cells of 64 bits (32 MB).
 MOST_CELLS = 1 << 22
+CELLS_IN_PART = 1 << 15
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -212,23 +213,36 @@ def _count_in_shards(sizes: range, frequent=None):
     return run
 
 
-def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """Bits at the hashes of phrases; 16 bits a phrase or more, up to ``MOST_CELLS``."""
-    n = max(phrases.count() // 4, 64)
-    cells = min(1 << int(n - 1).bit_length(), MOST_CELLS)
+def _packed_bits(phrases: DataFrame, cells: int) -> DataFrame:
+    """(part, bits): a table of ``cells`` cells with bits at the hashes of phrases, in parts of ``CELLS_IN_PART``."""
+    in_part = min(cells, CELLS_IN_PART) * 64
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 t = texts_of(batch.filter(pc.equal(batch["lang"], lang))["phrase"])
-                place = _phrase_hash(t.hashes().reshape(len(t), -1), lang) & np.uint64(cells * 64 - 1)
-                bit = np.left_shift(np.uint64(1), place & np.uint64(63)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int64)), pa.array(bit)], names=["cell", "bits"])
+                place = (_phrase_hash(t.hashes().reshape(len(t), -1), lang) & np.uint64(cells * 64 - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in np.divmod(place, in_part)], names=["part", "at"])
+
+    def fill(rows: pa.Table) -> pa.Table:
+        taken = np.zeros(in_part, bool)
+        taken[rows["at"].to_numpy()] = True
+        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(taken, bitorder="little").tobytes()], pa.binary())})
+
+    return (phrases.select("lang", "phrase").mapInArrow(places, "part int, at int")
+            .groupBy("part").applyInArrow(fill, "part int, bits binary"))
+
 
-    filled = (phrases.select("lang", "phrase").mapInArrow(places, "cell long, bits long")
-              .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toPandas())
+def _bit_table(phrases: DataFrame) -> np.ndarray:
+    """Bits at the hashes of phrases; 16 bits a phrase or more, up to ``MOST_CELLS``.
+
+    Tasks fill and pack its parts, so what reaches the driver is no larger than the table.
+    """
+    n = max(phrases.count() // 4, 64)
+    cells = min(1 << int(n - 1).bit_length(), MOST_CELLS)
     table = np.zeros(cells, np.uint64)
-    table[filled["cell"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+    for part, bits in _packed_bits(phrases, cells).collect():
+        table[part * CELLS_IN_PART:(part + 1) * CELLS_IN_PART] = np.frombuffer(bits, "<u8")
     return table
 
 

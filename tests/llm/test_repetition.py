@@ -6,6 +6,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,16 @@ def test_collocations_of_empty_tables_and_huge_counts(spark):
     assert collocations.collocations(frame(spark, [(1, "en", None)])).count() == 0
     rows = frame(spark, [(1, "en", "a b")]).withColumn("text", F.repeat("text", F.lit(20000)))
     assert collocations.collocations(rows).filter("score > 1000000 or score < 0").count() == 0
+
+
+def test_bits_of_frequent_phrases_reach_the_driver_packed(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "CELLS_IN_PART", 16)
+    phrases = spark.range(2000).selectExpr("if(id % 2 = 0, 'en', 'und') AS lang", "concat('w', id, ' x') AS phrase")
+    parts = collocations._packed_bits(phrases, 512).collect()
+    assert sorted(r.part for r in parts) == list(range(32)) and {len(r.bits) for r in parts} == {16 * 8}
+    expected = np.zeros(512, np.uint64)
+    for lang, phrase in phrases.collect():
+        words = collocations._word_hashes(pa.array(phrase.split()))
+        place = int(collocations._phrase_hash(words[None], lang)[0]) % (512 * 64)
+        expected[place // 64] |= np.uint64(1 << place % 64)
+    assert (collocations._bit_table(phrases) == expected).all()
