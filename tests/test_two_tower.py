@@ -77,3 +77,14 @@ def test_pools_hold_only_allowed_items_and_fall_short_only_without_any(spark):
     assert set(got[1].negatives) == set(names[4:])
     counts = [got[3].negatives.count(n) for n in names]
     assert min(counts[:4]) > 60 and min(counts[4:]) > 25
+
+
+def test_pools_drawn_in_place_equal_those_of_joins(spark):
+    names = [f"i{n}" for n in range(30)]
+    popular = spark.createDataFrame([(n, i + 1) for i, n in enumerate(reversed(names[:9]))], "parent_asin string, rank int")
+    candidates = spark.createDataFrame([(n,) for n in names], "parent_asin string")
+    rows = [(0, "i0", [None, "i1"]), (1, "i0", names[:9]), (2, "i5", names), (3, "gone", [None]), (4, None, None)]
+    rows += [(n, f"i{n % 30}", [None, f"i{n * 7 % 30}", f"i{n * 11 % 30}"]) for n in range(5, 60)]
+    examples = spark.createDataFrame(rows, "example_id long, pos_item string, history_items array<string>")
+    in_place, joined = (mixed_pool(examples, popular, candidates, half=12, broadcast_bytes=b) for b in (1 << 20, 0))
+    assert in_place.columns == joined.columns and sorted(in_place.collect(), key=lambda r: r.example_id) == sorted(joined.collect(), key=lambda r: r.example_id)
