@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.negatives import mixed_pool
 from shelfrank.operators.two_tower import (Settings, dealt_blocks, encode, encode_column, fit, initial_weights,
-                                           loss_and_gradient, towers)
+                                           loss_and_gradient, packed_blocks, towers)
 from shelfrank.plans.two_tower import in_batch_measures, join_inputs
 
 SMALL = Settings(item_widths=(4, 6, 3), user_widths=(3, 5, 3), hard_negatives=4, batch=8, block=16, rounds=2, rate=0.01)
@@ -46,6 +46,17 @@ def test_loss_falls_and_unknown_positives_are_left_out(spark):
         assert np.linalg.norm(got[name]) == pytest.approx(1, abs=1e-5)
 
 
+def test_packed_blocks_learn_the_same_and_hold_no_copies_of_item_inputs(spark):
+    examples, items = two_tastes(spark)
+    blocks, inputs, n_blocks = packed_blocks(examples.drop("negatives"), examples.select("example_id", "negatives"), items, SMALL)
+    assert blocks.columns == ["turn", "block", "examples"] and inputs.shape == (20, 4) and blocks.count() == n_blocks == 4
+    assert "inputs" not in blocks.schema.simpleString()
+    packed = list(fit(blocks, inputs, n_blocks, SMALL, epochs=2))
+    for one, other in zip(packed, fit(*dealt_blocks(examples, items, SMALL), SMALL, epochs=2), strict=True):
+        assert one[::2][:2] == other[::2][:2] and one[1] == pytest.approx(other[1], abs=1e-5)
+        assert np.allclose(one[3], other[3], atol=1e-5)
+
+
 def test_a_loss_that_is_not_finite_stops_the_fit(spark):
     with pytest.raises(FloatingPointError, match="epoch 1"):
         list(fit(*dealt_blocks(*two_tastes(spark, float("nan")), SMALL), SMALL, epochs=2))
