@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.interactions import full_kcore
 from shelfrank.operators.history import history_entries, training_examples
 from shelfrank.operators.negatives import sample_unseen
-from shelfrank.operators.retrieval import topk_by_dot
+from shelfrank.operators.retrieval import _near_best, topk_by_dot
 from shelfrank.operators.sampling import fixed_size_key_sample, minibatches
 from shelfrank.operators.two_tower import Settings, rounds_in_epoch
 from shelfrank.plans.retrieval import pool_history_vectors, rank_metrics
@@ -75,6 +75,27 @@ def test_top_k_equals_a_full_ranking(spark, broadcast_bytes):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_top_k_of_many_items_looks_closely_at_few_and_equals_a_full_ranking(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(3001, 8)).astype(np.float32)
+    vectors[500:900] = vectors[:400]
+    users = {f"u{n}": v.tolist() for n, v in enumerate(rng.normal(size=(40, 8)))} | {"zero": [0.0] * 8, "own": vectors[7].tolist()}
+    names = [f"i{n:04d}" for n in range(3001)]
+    hidden = [("own", "i0007"), ("u3", "i0100"), ("u3", "nowhere")] + [("u5", name) for name in names[2:]]
+    got = topk_by_dot(spark.createDataFrame(list(users.items()), "user_id string, qvec array<double>"),
+                      spark.createDataFrame(list(zip(names, vectors.tolist())), "parent_asin string, unit array<float>"), 4,
+                      exclude=spark.createDataFrame(hidden, "user_id string, parent_asin string")).collect()
+    expected = []
+    for user, vector in users.items():
+        scores = np.round(vectors.astype(float) @ np.array(vector), 12)
+        allowed = [n for n in np.lexsort((np.arange(3001), -scores)) if (user, names[n]) not in hidden][:4]
+        expected += [(user, rank, names[n]) for rank, n in enumerate(allowed, 1)]
+    assert sorted((r.user_id, r["rank"], r.parent_asin) for r in got) == sorted(expected)
+    rough = rng.normal(size=(10, 32 * 100)).astype(np.float32)
+    row, _, few = _near_best(rough, 4, np.full(10, 1e-6))
+    assert few.sum() >= 5 and np.bincount(row).max() <= 16
+
+
 def test_top_k_of_no_items_is_empty(spark):
     queries = spark.createDataFrame([("u", [1.0])], "user_id string, qvec array<double>")
     assert topk_by_dot(queries, spark.createDataFrame([], "parent_asin string, unit array<float>"), 3).count() == 0
