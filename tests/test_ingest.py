@@ -4,6 +4,7 @@ import json
 import os
 import subprocess
 import sys
+from types import SimpleNamespace
 
 import pytest
 
@@ -73,3 +74,14 @@ def test_another_process_serves_a_saved_model(spark, tmp_path):
                          timeout=120, cwd=os.getcwd())
     assert run.returncode == 0, run.stderr[-2000:]
     assert run.stdout.strip().splitlines()[-1] == str(own)
+
+
+def test_lists_of_a_model_order_equal_scores_by_item(spark):
+    def factors(rows):
+        return spark.createDataFrame(rows, "id int, features array<float>")
+
+    model = SimpleNamespace(userFactors=factors([(1, [1.0, 0.0]), (2, [0.5, 1.0]), (3, [1.0, 1.0])]),
+                            itemFactors=factors([(n, [float(n % 3), float(n // 6)]) for n in range(12)]))
+    users = spark.createDataFrame([(1,), (2,), (2,), (9,)], "user_idx int")
+    got = [tuple(r) for r in recommend(model, users, 3).orderBy("user_idx", "rank").collect()]
+    assert got == [(1, 1, 2, 2.0), (1, 2, 5, 2.0), (1, 3, 8, 2.0), (2, 1, 8, 2.0), (2, 2, 11, 2.0), (2, 3, 7, 1.5)]
