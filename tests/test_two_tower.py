@@ -1,5 +1,7 @@
 """The two-tower model on small rows: gradients, falling loss, stops on broken numbers; and its negative pools."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.negatives import mixed_pool
 from shelfrank.operators.two_tower import (Settings, dealt_blocks, encode, encode_column, fit, initial_weights,
                                            loss_and_gradient, packed_blocks, towers)
-from shelfrank.plans.two_tower import in_batch_measures, join_inputs
+from shelfrank.plans.two_tower import in_batch_measures, join_inputs, sampled_losses
 
 SMALL = Settings(item_widths=(4, 6, 3), user_widths=(3, 5, 3), hard_negatives=4, batch=8, block=16, rounds=2, rate=0.01)
 EXAMPLE = "example_id long, pos_item string, history_items array<string>, history_ratings array<float>, negatives array<string>"
@@ -99,3 +101,14 @@ def test_pools_drawn_in_place_equal_those_of_joins(spark):
     examples = spark.createDataFrame(rows, "example_id long, pos_item string, history_items array<string>")
     in_place, joined = (mixed_pool(examples, popular, candidates, half=12, broadcast_bytes=b) for b in (1 << 20, 0))
     assert in_place.columns == joined.columns and sorted(in_place.collect(), key=lambda r: r.example_id) == sorted(joined.collect(), key=lambda r: r.example_id)
+
+
+def test_sampled_loss_takes_a_repeated_example_and_its_negatives_in_one_row_each(spark):
+    pairs = spark.createDataFrame([(0, "u", "a", 1, [1.0, 0.0], [0.5, 1.0]), (0, "u", "a", 1, [1.0, 0.0], [0.5, 1.0]),
+                                   (1, "v", "b", 2, [0.0, 1.0], [1.0, 1.0])],
+                                  "batch_id long, user_id string, pos_item string, timestamp long, qvec array<double>, unit array<double>")
+    lists = spark.createDataFrame([("u", "a", 1, [(1, "c", 2.0), (2, "d", 1.0)], 2.0)] * 2,
+                                  "user_id string, pos_item string, timestamp long, "
+                                  "negatives array<struct<rank: int, parent_asin: string, score: double>>, length double")
+    got = {r.batch_id: r.sampled_loss for r in sampled_losses(pairs, lists, 0.5).collect()}
+    assert got == pytest.approx({0: math.log(math.exp(1) + math.exp(2) + math.exp(1)) - 1, 1: 0.0})
