@@ -3,8 +3,9 @@
 * ``start_review_ingest``: raw review files → typed review store. Each micro-batch is written
   to a folder named by its batch id (overwritten if the batch is replayed), and the stream's
   checkpoint records which files were consumed, so a restart neither skips nor repeats a file.
-* ``start_user_history``: each user's ``n`` latest positive reviews, kept as bounded per-user
-  state with ``applyInPandasWithState``; late rows simply compete on their timestamp.
+* ``start_user_history``: each user's ``n`` latest positive reviews. Every micro-batch appends the
+  ``n`` latest that it brought for a user, and the current list is the latest of all those, so late
+  rows simply compete on their timestamp and a batch costs no more than its own rows.
 * ``start_weekly_item_counts``: per (item, ISO week) review and positive counts. Every
   micro-batch appends its own partial counts (no unbounded state); the current totals are the
   sum of the partials, so late rows count in their own week whatever their arrival.
@@ -13,14 +14,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfrank.sources.reviews import REVIEW_COLUMNS, parse_review_lines
 
@@ -58,32 +56,10 @@ def read_review_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).select(*REVIEW_COLUMNS)
 
 
-HISTORY_OUT = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("rank", T.IntegerType()),
-    T.StructField("parent_asin", T.StringType()), T.StructField("rating", T.FloatType()),
-    T.StructField("timestamp", T.LongType()),
-])
-HISTORY_STATE = T.StructType([
-    T.StructField("items", T.ArrayType(T.StringType())), T.StructField("ratings", T.ArrayType(T.FloatType())),
-    T.StructField("times", T.ArrayType(T.LongType())),
-])
-
-
-def _latest_n(n: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = ["parent_asin", "rating", "timestamp"]
-        rows = pd.DataFrame(dict(zip(kept, map(list, state.get)))) if state.exists else None
-        # A user's rows come in several batches; no more than one of them and the newest n are held at once.
-        for batch in batches:
-            rows = batch[kept] if rows is None else pd.concat([rows, batch[kept]], ignore_index=True)
-            rows = rows.sort_values(["timestamp", "parent_asin", "rating"], ascending=[False, True, True],
-                                    kind="stable").head(n)
-        state.update((rows["parent_asin"].tolist(), rows["rating"].astype(float).tolist(),
-                      rows["timestamp"].astype("int64").tolist()))
-        yield pd.DataFrame({"user_id": key[0], "rank": range(1, len(rows) + 1), "parent_asin": rows["parent_asin"].values,
-                            "rating": rows["rating"].astype("float32").values,
-                            "timestamp": rows["timestamp"].astype("int64").values})
-    return update
+def latest_reviews(reviews: DataFrame, n: int | F.Column) -> DataFrame:
+    """Each user's ``n`` newest rows with their ``rank``, 1 the newest; equal times go by item, then rating."""
+    newest = Window.partitionBy("user_id").orderBy(F.desc("timestamp"), "parent_asin", "rating")
+    return reviews.withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= n)
 
 
 def positive_review_stream(reviews: DataFrame) -> DataFrame:
@@ -95,23 +71,19 @@ def positive_review_stream(reviews: DataFrame) -> DataFrame:
 
 def start_user_history(reviews: DataFrame, sink: str, checkpoint: str, n: int = 50,
                        available_now: bool = True) -> StreamingQuery:
-    """Keep each user's ``n`` newest positive reviews; every batch writes the users it changed."""
-    latest = (positive_review_stream(reviews).groupBy("user_id")
-              .applyInPandasWithState(_latest_n(n), HISTORY_OUT, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout))
-
+    """Keep each user's ``n`` newest positive reviews; every batch writes those among its own rows that may be."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        latest_reviews(batch, n).withColumn("kept", F.lit(n)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    writer = latest.writeStream.foreachBatch(write_batch).outputMode("update").option("checkpointLocation", checkpoint)
+    writer = positive_review_stream(reviews).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_user_history(spark: SparkSession, sink: str) -> DataFrame:
-    """Current top-n per user: the rows of the latest batch that emitted that user."""
-    rows = spark.read.parquet(sink)
-    last = rows.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return rows.join(last, ["user_id", "batch"]).select("user_id", "rank", "parent_asin", "rating", "timestamp")
+    """Each user's newest reviews so far, among those that the batches wrote."""
+    return latest_reviews(spark.read.parquet(sink), F.col("kept")).select(
+        "user_id", "rank", "parent_asin", F.col("rating").cast("float").alias("rating"), F.col("timestamp").cast("long").alias("timestamp"))
 
 
 def week_start_of_millis(ms: F.Column) -> F.Column:

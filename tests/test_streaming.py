@@ -49,6 +49,11 @@ def test_latest_reviews_of_each_user(spark, tmp_path, waves):
             left.remove((user, r.parent_asin, r.rating, r.timestamp))
 
 
+def test_no_review_is_written_again_for_later_ones(spark, tmp_path, waves):
+    sink = run(spark, tmp_path, waves, lambda *a: streams.start_user_history(*a, n=50))
+    assert spark.read.parquet(sink).count() <= sum(None not in r and r[2] >= 3 for wave in waves for r in wave)
+
+
 def test_weekly_counts_hold_late_rows(spark, tmp_path, waves):
     sink = run(spark, tmp_path, waves, streams.start_weekly_item_counts)
     want = {}
