@@ -12,7 +12,7 @@ from shelfrank.operators.negatives import sample_unseen
 from shelfrank.operators.retrieval import _near_best, topk_by_dot
 from shelfrank.operators.sampling import fixed_size_key_sample, minibatches
 from shelfrank.operators.two_tower import Settings, rounds_in_epoch
-from shelfrank.plans.retrieval import pool_history_vectors, rank_metrics
+from shelfrank.plans.retrieval import pool_history_vectors, rank_metrics, ranks_among_negatives
 
 REVIEWS = "user_id string, parent_asin string, rating float, timestamp long"
 
@@ -149,3 +149,13 @@ def test_full_core_is_the_largest_subset_that_holds(spark):
             break
         left = kept
     assert got == sorted(left) and len(left) == 17
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_rank_among_negatives_counts_higher_scores_and_smaller_ids(spark, broadcast_bytes):
+    units = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [1.0, 0.0]), ("d", [-1.0, 0.0])],
+                                  "parent_asin string, unit array<float>")
+    targets = spark.createDataFrame([("u", "c", [0.5, 0.1], ["a", "b", "d", "x"]), ("u", "x", [0.5, 0.1], ["a", "b", "d", "w"]),
+                                     ("v", "a", [1.0, 0.0], ["c"])],
+                                    "user_id string, pos_item string, qvec array<double>, negatives array<string>")
+    assert sorted(r["rank"] for r in ranks_among_negatives(targets, units, broadcast_bytes).collect()) == [1, 2, 4]
