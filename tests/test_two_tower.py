@@ -59,6 +59,25 @@ def test_packed_blocks_learn_the_same_and_hold_no_copies_of_item_inputs(spark):
         assert np.allclose(one[3], other[3], atol=1e-5)
 
 
+def test_pools_drawn_after_dealing_are_the_same_and_never_shuffled(spark):
+    examples, items = two_tastes(spark)
+    names = items.select("parent_asin")
+    popular = names.filter("parent_asin < 'i15'").withColumn("rank", F.expr("int(substr(parent_asin, 2)) + 1"))
+    drawn = mixed_pool(examples.drop("negatives"), popular, names, half=6)
+
+    def read(pools):
+        blocks, _, n_blocks = packed_blocks(examples.drop("negatives"), pools, items, SMALL)
+        rows = blocks.collect()
+        assert len({r.block for r in rows}) == len(rows) == n_blocks
+        return {r.block: sorted(r.examples) for r in rows}, blocks
+
+    one, blocks = read(lambda dealt: mixed_pool(dealt, popular, names, half=6))
+    assert one == read(drawn)[0] and sum(map(len, one.values())) == 60
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffled) <= 2 and plan.index("MapInArrow") < plan.index("Exchange")
+
+
 def test_a_loss_that_is_not_finite_stops_the_fit(spark):
     with pytest.raises(FloatingPointError, match="epoch 1"):
         list(fit(*dealt_blocks(*two_tastes(spark, float("nan")), SMALL), SMALL, epochs=2))
