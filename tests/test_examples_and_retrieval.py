@@ -101,6 +101,19 @@ def test_top_k_of_no_items_is_empty(spark):
     assert topk_by_dot(queries, spark.createDataFrame([], "parent_asin string, unit array<float>"), 3).count() == 0
 
 
+def test_pooled_vectors_are_equal_whether_item_vectors_are_sent_or_joined(spark):
+    rng = np.random.default_rng(6)
+    hist = spark.createDataFrame([(f"u{n % 40}", f"i{rng.integers(30)}", float(rng.integers(3, 6)), n) for n in range(900)],
+                                 "user_id string, parent_asin string, rating float, position long")
+    units = spark.createDataFrame([(f"i{n}", rng.normal(size=5).tolist()) for n in range(25)], "parent_asin string, unit array<float>")
+    sent, joined = (pool_history_vectors(hist, units, 10, size) for size in (1 << 20, 0))
+    # Entries move without their vectors where these are sent.
+    assert "MapInArrow" in sent._jdf.queryExecution().executedPlan().toString()
+    rows, want = (sorted(df.collect()) for df in (sent, joined))
+    assert [r[:2] for r in rows] == [r[:2] for r in want] and len(rows) == 40
+    np.testing.assert_allclose([r.pooled for r in rows], [r.pooled for r in want], atol=1e-6)
+
+
 def test_pooled_vector_weighs_the_latest_entries_that_have_a_vector(spark):
     hist = spark.createDataFrame([("u", "a", 5.0, 1), ("u", "b", 1.0, 2), ("u", "none", 5.0, 3), ("u", "c", 3.0, 4), ("v", "none", 1.0, 1)],
                                  "user_id string, parent_asin string, rating float, position long")

@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfrank.operators.negatives import mixed_pool
 from shelfrank.operators.two_tower import (Settings, dealt_blocks, encode, encode_column, fit, initial_weights,
                                            loss_and_gradient, packed_blocks, towers)
 from shelfrank.plans.two_tower import in_batch_measures, join_inputs, sampled_losses
+from shelfrank.session import scratch_folder
 
 SMALL = Settings(item_widths=(4, 6, 3), user_widths=(3, 5, 3), hard_negatives=4, batch=8, block=16, rounds=2, rate=0.01)
 EXAMPLE = "example_id long, pos_item string, history_items array<string>, history_ratings array<float>, negatives array<string>"
@@ -131,3 +133,11 @@ def test_sampled_loss_takes_a_repeated_example_and_its_negatives_in_one_row_each
                                   "negatives array<struct<rank: int, parent_asin: string, score: double>>, length double")
     got = {r.batch_id: r.sampled_loss for r in sampled_losses(pairs, lists, 0.5).collect()}
     assert got == pytest.approx({0: math.log(math.exp(1) + math.exp(2) + math.exp(1)) - 1, 1: 0.0})
+
+
+def test_scratch_folder_goes_with_its_block(spark):
+    with scratch_folder(spark, "short-lived") as path:
+        spark.range(3).write.parquet(path)
+        assert spark.read.parquet(path).count() == 3
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(path)
