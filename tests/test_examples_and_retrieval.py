@@ -96,6 +96,15 @@ def test_top_k_of_many_items_looks_closely_at_few_and_equals_a_full_ranking(spar
     assert few.sum() >= 5 and np.bincount(row).max() <= 16
 
 
+def test_top_k_of_a_large_catalogue_copies_no_vectors_for_blocks(spark):
+    rng = np.random.default_rng(8)
+    users = spark.createDataFrame([(f"u{n}", rng.normal(size=3).tolist()) for n in range(20)], "user_id string, qvec array<double>")
+    items = spark.createDataFrame([(f"i{n}", rng.normal(size=3).tolist()) for n in range(50)], "parent_asin string, unit array<double>")
+    sliced, whole = (topk_by_dot(users, items, 4, queries_per_block=5, items_per_block=10, broadcast_bytes=b) for b in (0, 1 << 20))
+    assert "CoGroups" not in sliced._jdf.queryExecution().executedPlan().toString()
+    assert sorted(sliced.collect()) == sorted(whole.collect())
+
+
 def test_top_k_of_no_items_is_empty(spark):
     queries = spark.createDataFrame([("u", [1.0])], "user_id string, qvec array<double>")
     assert topk_by_dot(queries, spark.createDataFrame([], "parent_asin string, unit array<float>"), 3).count() == 0
